@@ -33,7 +33,7 @@ scores AS (
 # One row per cashtag occurrence of a timed post, with the post's score.
 MENTIONS_CTE = r"""
 mentions AS (
-  SELECT p.id, p.ts, unnest(regexp_extract_all(p.text, '\$([A-Z]+)', 1)) AS ticker, s.score
+  SELECT p.id, p.ts, p.received_at, unnest(regexp_extract_all(p.text, '\$([A-Z]+)', 1)) AS ticker, s.score
   FROM posts p JOIN scores s ON s.id = p.id
   WHERE p.ts IS NOT NULL
 )"""
@@ -41,15 +41,25 @@ mentions AS (
 SERIES_BASE = "WITH " + ",".join([POSTS_CTE, SCORES_CTE, MENTIONS_CTE])
 
 
-def series_cte(unit: str, name: str = "series") -> str:
-    """A CTE with the series at one date_trunc unit."""
+def series_cte(unit: str, name: str = "series", where: str = "TRUE") -> str:
+    """A CTE with the series at one date_trunc unit over mentions matching ``where``."""
     return f"""
 {name} AS (
   SELECT ticker, date_trunc('{unit}', ts) AS bucket_start,
          CAST(count(*) AS BIGINT) AS frequency, CAST(sum(score) AS BIGINT) AS sentiment
-  FROM mentions GROUP BY 1, 2
+  FROM mentions WHERE {where} GROUP BY 1, 2
 )"""
 
 
+def grain_series_select(units: list[str]) -> str:
+    """UNION ALL of the series at each unit, with a ``grain`` column."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{u}' AS grain, ticker, date_trunc('{u}', ts) AS bucket_start, "
+        "CAST(count(*) AS BIGINT) AS frequency, CAST(sum(score) AS BIGINT) AS sentiment "
+        "FROM mentions GROUP BY 2, 3"
+        for u in units
+    )
+
+
 HOURLY_SERIES_BASE = SERIES_BASE + "," + series_cte("hour")
 MINUTE_SERIES_BASE = SERIES_BASE + "," + series_cte("minute")
