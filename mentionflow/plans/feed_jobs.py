@@ -145,13 +145,13 @@ def publish_message_pages(spark: SparkSession, folder: str) -> DataFrame:
 FEED_DOCS_CTE = r"""
 feed_docs AS (
   SELECT msg_offset, value,
-    json_valid(value) AND json_type(value) = 'OBJECT' AS is_object
+    CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
   FROM (SELECT DISTINCT ON (topic, msg_offset) * FROM feed_lines WHERE topic = 'posts_json')
 ),
 feed_typed AS (
   SELECT msg_offset, value, is_object,
-    coalesce(is_object AND json_type(value, '$.text') = 'VARCHAR', false) AS has_text,
-    coalesce(is_object AND json_type(value, '$.created_at') = 'VARCHAR', false) AS created_is_text,
+    CASE WHEN is_object THEN coalesce(json_type(value, '$.text') = 'VARCHAR', false) ELSE false END AS has_text,
+    CASE WHEN is_object THEN coalesce(json_type(value, '$.created_at') = 'VARCHAR', false) ELSE false END AS created_is_text,
     CASE WHEN is_object THEN TRY_CAST(json_extract(value, '$.id') AS BIGINT) END AS doc_id,
     CASE WHEN is_object THEN json_extract_string(value, '$.text') END AS doc_text,
     CASE WHEN is_object THEN json_extract_string(value, '$.created_at') END AS doc_created_at

@@ -102,6 +102,16 @@ def read_view(
     return spark.read.schema(_schema(spark, full)).parquet(path)
 
 
+def rebalanced(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution pack each partition folder into
+    a few right-sized files and split an oversized one, instead of every task
+    writing a small file into every folder.
+    """
+    return df.hint("rebalance", *partitions) if partitions else df
+
+
 def write_view(
     df: DataFrame,
     root: str,
@@ -110,7 +120,7 @@ def write_view(
 ) -> None:
     """Replace the partitions present in ``df`` (dynamic overwrite); others stay."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partitions).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(view_path(root, name))
@@ -150,7 +160,7 @@ def upsert_view(
     kept = stored.where(cond).join(rows.select(*key).distinct(), key, "left_anti")
     merged = rows.unionByName(kept.select(*rows.columns))
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
+    rebalanced(merged, partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
     try:
         staged = spark.read.schema(rows.schema).parquet(staging)
         write_view(staged, root, name, partitions)
