@@ -1,8 +1,9 @@
 """Per-post operators: event time, calendar keys, cashtags, tokens and scores.
 
 Each operator computes its per-post values in the scan stage and shrinks the
-row before the de-duplicating shuffle on ``id``, so only the derived columns
-cross the network.
+row before dropping copies.  Copies of a post are equal in every column, so
+they are dropped as exact duplicates of the narrowed row: a hash aggregation
+(no sort) whose shuffle carries only the derived columns.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ BUCKET_GRAINS = ("second", "minute", "hour", "day", "month", "year")
 
 def event_times(tweets: DataFrame) -> DataFrame:
     """id and UTC event time of every distinct post (null when unparsable)."""
-    return tweets.select("id", post_time(F.col("created_at")).alias("ts")).dropDuplicates(["id"])
+    return tweets.select("id", post_time(F.col("created_at")).alias("ts")).distinct()
 
 
 def calendar_keys(tweets: DataFrame, grains=BUCKET_GRAINS) -> DataFrame:
@@ -60,7 +61,7 @@ def cashtag_occurrences(tweets: DataFrame) -> DataFrame:
     tagged = tweets.select("id", mentions(F.col("text")).alias("tickers")).where(
         F.size("tickers") > 0
     )
-    return tagged.dropDuplicates(["id"]).select(
+    return tagged.distinct().select(
         "id", F.posexplode("tickers").alias("position", "ticker")
     ).withColumn("position", F.col("position").cast("int"))
 
@@ -70,14 +71,14 @@ def post_tokens(tweets: DataFrame) -> DataFrame:
     tokens = tweets.select("id", word_tokens(F.col("text")).alias("tokens")).where(
         F.size("tokens") > 0
     )
-    return tokens.dropDuplicates(["id"]).select(
+    return tokens.distinct().select(
         "id", F.posexplode("tokens").alias("position", "token")
     ).withColumn("position", F.col("position").cast("int"))
 
 
 def post_scores(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Lexicon score of every distinct post; null or empty text scores 0."""
-    return tweets.select("id", lexicon.score(F.col("text")).alias("score")).dropDuplicates(["id"])
+    return tweets.select("id", lexicon.score(F.col("text")).alias("score")).distinct()
 
 
 def polarity_hits(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -90,7 +91,7 @@ def polarity_hits(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     indexed = F.transform(toks, lambda t, i: F.struct(i.alias("position"), t.alias("word")))
     hits = F.filter(indexed, lambda s: lexicon.weight_of(s["word"]).isNotNull())
     per_post = tweets.select("id", hits.alias("hits")).where(F.size("hits") > 0)
-    rows = per_post.dropDuplicates(["id"]).select("id", F.inline("hits"))
+    rows = per_post.distinct().select("id", F.inline("hits"))
     weight = lexicon.weight_of(F.col("word"))
     return rows.select(
         "id",
@@ -109,7 +110,7 @@ def author_influence(tweets: DataFrame) -> DataFrame:
     ).otherwise(F.lit(1.0))
     return tweets.select(
         "id", ratio.alias("influence"), F.col("user.description").alias("description")
-    ).dropDuplicates(["id"])
+    ).distinct()
 
 
 def geo_language_posts(tweets: DataFrame, langs=("en",)) -> DataFrame:
@@ -127,19 +128,19 @@ def geo_language_posts(tweets: DataFrame, langs=("en",)) -> DataFrame:
         & lon.between(-180.0, 180.0)
         & lat.between(-90.0, 90.0)
     )
-    return tweets.where(keep).select("id", F.col("text").alias("value")).dropDuplicates(["id"])
+    return tweets.where(keep).select("id", F.col("text").alias("value")).distinct()
 
 
 def newest_posts(tweets: DataFrame, n: int = 10) -> DataFrame:
     """The n posts with the latest event time (ties: greater id), with author and time text.
 
-    Only (id, ts) are shuffled to drop copies; the top n ids are then joined
+    Only (id, ts) are shuffled to drop copies; the top n are then joined
     back to fetch author and text for those few rows.
     """
     times = event_times(tweets).where(F.col("ts").isNotNull())
     top = times.orderBy(F.desc("ts"), F.desc("id")).limit(n)
     details = tweets.select("id", F.col("user.screen_name").alias("user"), "text")
-    chosen = details.join(F.broadcast(top), "id").dropDuplicates(["id"])
+    chosen = details.join(F.broadcast(top), "id").distinct()
     return chosen.select(
         "id", "user", "text", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("time")
     )

@@ -6,8 +6,9 @@ lexicon score of the post that carries it.
 
 Plan shape: the scan computes event time, the cashtag array and the score in
 one narrow stage; posts without cashtags or without a time are dropped before
-any shuffle; copies of a post are removed with a shuffle on ``id`` that moves
-only (id, ts, tickers, score); the exploded mentions are then aggregated with
+any shuffle; copies of a post (equal in every column) are removed as exact
+duplicates of the narrowed row (id, ts, tickers, score), a hash aggregation
+whose shuffle moves only those columns; the exploded mentions are then aggregated with
 partial (map-side) aggregation, so a hot ticker is pre-summed in every task
 before its single row per task crosses the network.  Several grains are
 computed in the same aggregate by expanding each mention into one key per grain.
@@ -35,7 +36,7 @@ def scored_posts(tweets: DataFrame, lexicon: Lexicon, *extra: str) -> DataFrame:
         lexicon.score(F.col("text")).alias("score"),
         *extra,
     ).where(F.col("ts").isNotNull() & (F.size("tickers") > 0))
-    return projected.dropDuplicates(["id"])
+    return projected.distinct()
 
 
 def mention_rows(tweets: DataFrame, lexicon: Lexicon, *extra: str) -> DataFrame:
@@ -87,7 +88,7 @@ def mention_frequency(tweets: DataFrame, grain: str = "hour") -> DataFrame:
         post_time(F.col("created_at")).alias("ts"),
         mentions(F.col("text")).alias("tickers"),
     ).where(F.col("ts").isNotNull() & (F.size("tickers") > 0))
-    rows = posts.dropDuplicates(["id"]).select("ts", F.explode("tickers").alias("ticker"))
+    rows = posts.distinct().select("ts", F.explode("tickers").alias("ticker"))
     return rows.groupBy(
         "ticker", bucket_start(F.col("ts"), grain).alias("bucket_start")
     ).agg(F.count(F.lit(1)).alias("frequency"))
@@ -109,7 +110,7 @@ def text_sentiment(tweets: DataFrame, lexicon: Lexicon, grain: str = "hour") ->
         post_time(F.col("created_at")).alias("ts"),
         "text",
     ).where(F.col("ts").isNotNull() & F.col("text").isNotNull())
-    posts = posts.dropDuplicates(["id"])
+    posts = posts.distinct()
     return posts.groupBy(
         bucket_start(F.col("ts"), grain).alias("bucket_start"), "text"
     ).agg(

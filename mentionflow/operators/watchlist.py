@@ -21,4 +21,4 @@ def keep_watched(rows: DataFrame, watched: DataFrame, key: str = "id", text: str
     hits = exploded.join(
         watched.select(F.col("ticker").alias("_ticker")), "_ticker", "left_semi"
     )
-    return hits.drop("_ticker").dropDuplicates([key])
+    return hits.drop("_ticker").distinct()

@@ -65,7 +65,7 @@ def publish_intraday_bars_into(lines: DataFrame, root: str, at: dt.datetime | No
     """
     decoded = quotes.decode_quotes(lines)
     bad_shape = decoded.where(F.col("reject_reason") == "bad_shape").count()
-    accepted = decoded.where(F.col("reject_reason").isNull()).dropDuplicates(["fetch_id", "line"])
+    accepted = quotes.first_occurrences(decoded.where(F.col("reject_reason").isNull()))
     messages = bar_messages(accepted, topics.publish_time_text(at)).select(
         "fetch_id", "ticker", "ts", *quotes.VALUE_NAMES, "value"
     )
@@ -146,10 +146,11 @@ decoded AS (
   FROM quote_values
 ),
 accepted AS (
-  SELECT DISTINCT ON (fetch_id, line) fetch_id, ticker, fetched_at, ts,
+  SELECT DISTINCT ON (fetch_id, line) fetch_id, line, line_no, ticker, fetched_at, ts,
     CAST(open_t AS DOUBLE) AS open, CAST(high_t AS DOUBLE) AS high, CAST(low_t AS DOUBLE) AS low,
     CAST(close_t AS DOUBLE) AS close, CAST(volume_t AS DOUBLE) AS volume
   FROM decoded WHERE reject_reason IS NULL
+  ORDER BY fetch_id, line, line_no
 ),
 newest AS (
   SELECT ticker, ts, open, high, low, close, volume FROM (

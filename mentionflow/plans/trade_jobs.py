@@ -52,8 +52,8 @@ def publish_trade_deltas_into(spark: SparkSession, lines: DataFrame, root: str,
     fresh = trades.new_lines(combined)
     if remembered is not None:
         fresh = fresh.join(remembered.select("dump_id").distinct(), "dump_id", "left_anti")
-    parsed = trades.parse_trades(current).where(F.col("reject_reason").isNull())
-    good = parsed.dropDuplicates(["dump_id", "line"]).join(fresh, ["dump_id", "ticker", "line"], "left_semi")
+    parsed = trades.parse_trades(current).where(F.col("reject_reason").isNull()).drop("line_no", "fetched_at")
+    good = parsed.distinct().join(fresh, ["dump_id", "ticker", "line"], "left_semi")
     value = F.concat_ws(
         ",",
         topics.publish_time_text(at),

@@ -56,7 +56,7 @@ def ticker_series_into(spark: SparkSession, tweets: DataFrame, lexicon: Lexicon,
                       partitions=("grain", "period"))
     untimed = (
         tweets.select("id", "created_at")
-        .dropDuplicates(["id"])
+        .distinct()
         .where(post_time(F.col("created_at")).isNull())
         .count()
     )

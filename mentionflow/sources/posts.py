@@ -2,8 +2,9 @@
 
 Parsed posts (``tweets``) may be delivered more than once; copies are equal in
 every column, so a post is identified by ``id``.  Jobs project the columns they
-need first and only then drop copies, so the de-duplicating shuffle moves a
-few narrow columns instead of whole posts.
+need first and only then drop exact duplicates of that narrow row, so the
+de-duplicating shuffle moves a few columns instead of whole posts and stays a
+hash aggregation whatever their types.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ PARSED_POST_COLUMNS = [
 
 def distinct_posts(tweets: DataFrame, *columns: str | Column) -> DataFrame:
     """Project ``columns`` (which must include ``id``) and keep one copy per id."""
-    return tweets.select(*columns).dropDuplicates(["id"])
+    return tweets.select(*columns).distinct()
 
 
 def with_event_time(tweets: DataFrame, name: str = "ts") -> DataFrame:
@@ -66,16 +67,14 @@ def timed_posts(tweets: DataFrame, *columns: str | Column) -> DataFrame:
     projected = tweets.select(
         "id", post_time(F.col("created_at")).alias("ts"), *columns
     ).where(F.col("ts").isNotNull())
-    return projected.dropDuplicates(["id"])
+    return projected.distinct()
 
 
 def distinct_messages(feed: DataFrame, topic: str | None = POST_TOPIC) -> DataFrame:
     """Messages of one topic, each (topic, msg_offset) once."""
     if topic is not None:
         feed = feed.where(F.col("topic") == topic)
-    return feed.select("topic", "msg_offset", "received_at", "value").dropDuplicates(
-        ["topic", "msg_offset"]
-    )
+    return feed.select("topic", "msg_offset", "received_at", "value").distinct()
 
 
 def _variant_type(doc: Column, path: str) -> Column:

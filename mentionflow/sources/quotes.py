@@ -108,7 +108,12 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_occurrences(decoded: DataFrame) -> DataFrame:
+    """Keep the first occurrence (lowest line number) of each line text in a response."""
+    first = Window.partitionBy("fetch_id", "line").orderBy("line_no")
+    return decoded.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+
+
 def decoded_bars(lines: DataFrame, period_seconds: int = 60) -> DataFrame:
-    """Accepted bars, one per distinct line text within a response."""
-    decoded = decode_quotes(lines, period_seconds).where(F.col("reject_reason").isNull())
-    return decoded.dropDuplicates(["fetch_id", "line"])
+    """Accepted bars, one per distinct line text within a response (its first occurrence)."""
+    return first_occurrences(decode_quotes(lines, period_seconds).where(F.col("reject_reason").isNull()))

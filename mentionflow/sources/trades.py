@@ -69,24 +69,37 @@ def read_trades(lines: DataFrame) -> DataFrame:
 def previous_dumps(lines: DataFrame) -> DataFrame:
     """Each dump with the dump just before it for the same ticker (null for the first).
 
-    Only one row per dump enters the window, so its partitions hold dump
-    metadata, not trade lines.
+    Windows are bounded by time, not by how many dumps a busy ticker has:
+    dumps are ordered within (ticker, UTC day), and the first dump of a day
+    takes the last dump of the ticker's previous day with dumps, found over one
+    row per (ticker, day).
     """
-    dumps = lines.select("ticker", "dump_id", "fetched_at").dropDuplicates(["dump_id"])
-    order = Window.partitionBy("ticker").orderBy("fetched_at", "dump_id")
-    return dumps.withColumn("prev_dump_id", F.lag("dump_id").over(order))
+    dumps = lines.select("ticker", "dump_id", "fetched_at").distinct().withColumn(
+        "day", F.to_date("fetched_at")
+    )
+    within_day = Window.partitionBy("ticker", "day").orderBy("fetched_at", "dump_id")
+    dumps = dumps.withColumn("_prev_same_day", F.lag("dump_id").over(within_day))
+    days = dumps.groupBy("ticker", "day").agg(F.max(F.struct("fetched_at", "dump_id")).alias("_last"))
+    by_day = Window.partitionBy("ticker").orderBy("day")
+    days = days.select("ticker", "day", F.lag(F.col("_last.dump_id")).over(by_day).alias("_prev_day_last"))
+    return dumps.join(days, ["ticker", "day"]).select(
+        "ticker",
+        "dump_id",
+        "fetched_at",
+        F.coalesce("_prev_same_day", "_prev_day_last").alias("prev_dump_id"),
+    )
 
 
 def last_dumps(lines: DataFrame) -> DataFrame:
     """The latest dump of each ticker (one ``dump_id`` per ticker)."""
-    dumps = lines.select("ticker", "dump_id", "fetched_at").dropDuplicates(["dump_id"])
+    dumps = lines.select("ticker", "dump_id", "fetched_at").distinct()
     latest = dumps.groupBy("ticker").agg(F.max(F.struct("fetched_at", "dump_id")).alias("_m"))
     return latest.select(F.col("_m.dump_id").alias("dump_id"))
 
 
 def new_lines(lines: DataFrame) -> DataFrame:
     """Distinct content lines of each dump that the previous dump did not contain."""
-    distinct = content_lines(lines).select("dump_id", "ticker", "line").dropDuplicates(["dump_id", "line"])
+    distinct = content_lines(lines).select("dump_id", "ticker", "line").distinct()
     with_prev = distinct.join(previous_dumps(lines).select("dump_id", "prev_dump_id"), "dump_id")
     earlier = distinct.select(F.col("dump_id").alias("prev_dump_id"), "line")
     return with_prev.join(earlier, ["prev_dump_id", "line"], "left_anti").select("dump_id", "ticker", "line")

@@ -38,7 +38,7 @@ def test_matches_duckdb(spark, sf_small, job, sql, cols):
 
 def test_publish_intraday_bars_matches_decoded(spark, sf_small):
     published = quote_jobs.publish_intraday_bars(spark, sf_small)
-    want = duck_rows(sf_small, quote_jobs.QUOTES_CTE.join(["WITH ", "\nSELECT DISTINCT ON (fetch_id, line) fetch_id, ticker, ts, CAST(open_t AS DOUBLE), CAST(high_t AS DOUBLE), CAST(low_t AS DOUBLE), CAST(close_t AS DOUBLE), CAST(volume_t AS DOUBLE) FROM decoded WHERE reject_reason IS NULL"]))
+    want = duck_rows(sf_small, quote_jobs.QUOTES_CTE.join(["WITH ", "\nSELECT DISTINCT ON (fetch_id, line) fetch_id, ticker, ts, CAST(open_t AS DOUBLE), CAST(high_t AS DOUBLE), CAST(low_t AS DOUBLE), CAST(close_t AS DOUBLE), CAST(volume_t AS DOUBLE) FROM decoded WHERE reject_reason IS NULL ORDER BY fetch_id, line, line_no"]))
     assert_same_rows(published, want, ["fetch_id", "ticker", "ts", "open", "high", "low", "close", "volume"])
     row = published.first()
     fields = row.value.split(",")
@@ -118,3 +118,16 @@ def test_flatten_skips_failed_pages(spark):
     assert set(rows) == {7, 8}
     assert rows[7].symbol == "AA" and rows[7].pages == 2 and rows[7].sentiment == "Bullish"
     assert rows[8].sentiment is None and str(rows[8].ts) == "2025-11-01 07:20:00"
+
+
+def test_previous_dump_crosses_days(spark):
+    lines = spark.createDataFrame(
+        [
+            ("d1", "T", "2025-01-01 10:00:00"), ("d2", "T", "2025-01-01 23:59:00"),
+            ("d3", "T", "2025-01-03 09:00:00"), ("d4", "T", "2025-01-03 09:00:00"),
+            ("e1", "U", "2025-01-02 09:00:00"),
+        ],
+        "dump_id string, ticker string, fetched_at string",
+    ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    prev = {r.dump_id: r.prev_dump_id for r in trades.previous_dumps(lines).collect()}
+    assert prev == {"d1": None, "d2": "d1", "d3": "d2", "d4": "d3", "e1": None}
