@@ -6,16 +6,15 @@ grains, a month for day and week grains, a year above), optionally below a
 ``grain`` partition.  A write of a key replaces the row stored for that key.
 
 ``upsert_view`` rewrites only the partitions a batch touches: it reads those
-partitions, drops stored rows whose key is in the batch, adds the batch, stages
-the merged partitions in the view's own folder and then swaps them in with a
-dynamic partition overwrite.  Writes carry totals, never increments, so
+partitions, drops stored rows whose key is in the batch, adds the batch, and
+writes the merged partitions back with a dynamic partition overwrite, which
+swaps them in at job commit.  Writes carry totals, never increments, so
 replaying a batch changes nothing.  One writer per view at a time; readers may
 see a partition disappear for the moment of the swap.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,13 +158,10 @@ def upsert_view(
         cond = clause if cond is None else cond | clause
     kept = stored.where(cond).join(rows.select(*key).distinct(), key, "left_anti")
     merged = rows.unionByName(kept.select(*rows.columns))
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    rebalanced(merged, partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
-    try:
-        staged = spark.read.schema(rows.schema).parquet(staging)
-        write_view(staged, root, name, partitions)
-    finally:
-        remove_own_folder(spark, staging)
+    # The dynamic overwrite writes into Spark's own staging folder and swaps the
+    # touched partitions in only when the job commits, after every task has
+    # read its part of the stored partitions; a failed job leaves them as they were.
+    write_view(merged, root, name, partitions)
 
 
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> None:
