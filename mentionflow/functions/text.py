@@ -64,8 +64,10 @@ class Lexicon:
 
     A lexicon of bounded size is read once and inlined as a literal map, so
     scoring stays a per-row expression with no join or shuffle.  The bound is
-    enforced: a table with more than ``limit`` rows is refused for inlining and
-    callers use :meth:`score_by_join`, which scales with any lexicon size.
+    enforced: a table with more than ``limit`` rows is not inlined, and
+    :meth:`scored` and :meth:`polarity_hits` then join the table instead, which
+    scales with any lexicon size (Spark broadcasts it only if its measured size
+    allows).  Streaming jobs score per row and need an inlined lexicon.
     """
 
     def __init__(self, weights: dict[str, int] | None, table: DataFrame | None):
@@ -116,7 +118,12 @@ class Lexicon:
         return self._map()[word]
 
     def polarity_counts(self, text: Column) -> tuple[Column, Column]:
-        """Positive and negative hits of the ASCII, space-split, case-sensitive tokenizer."""
+        """Positive and negative hits of the ASCII, space-split, case-sensitive tokenizer.
+
+        A per-row expression, as streams need; requires an inlined lexicon.
+        """
+        if not self.inline:
+            raise ValueError("lexicon too large to inline; streams need an inlined lexicon")
         weights = self._map()
         toks = ascii_space_tokens(text)
         pos = F.size(F.filter(toks, lambda t: weights[t] > 0))
@@ -127,6 +134,20 @@ class Lexicon:
             F.when(text.isNull(), zero).otherwise(neg).cast("bigint"),
         )
 
+    def scored(self, df: DataFrame, key: list[str], text: str = "text", out: str = "score") -> DataFrame:
+        """``df`` with ``out`` = score of ``df[text]``: inline when the lexicon is
+        small enough, else by joining its table.  ``key`` identifies rows."""
+        if self.inline:
+            return df.withColumn(out, self.score(F.col(text)))
+        return self.score_by_join(df, key, text, out)
+
+    def polarity_hits(self, df: DataFrame, key: list[str], text: str = "text") -> DataFrame:
+        """Rows (key, position, word, weight) of the space-split, ASCII, case-sensitive hits."""
+        tokens = df.select(*key, F.posexplode(ascii_space_tokens(F.col(text))).alias("position", "word"))
+        if self.inline:
+            return tokens.withColumn("weight", self.weight_of(F.col("word"))).where(F.col("weight").isNotNull())
+        return tokens.join(self.table, "word").where(F.col("weight").isNotNull())
+
     def score_by_join(self, df: DataFrame, key: list[str], text: str, out: str) -> DataFrame:
         """Score ``df[text]`` by exploding tokens and joining the lexicon table.
 

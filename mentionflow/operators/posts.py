@@ -78,7 +78,9 @@ def post_tokens(tweets: DataFrame) -> DataFrame:
 
 def post_scores(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Lexicon score of every distinct post; null or empty text scores 0."""
-    return tweets.select("id", lexicon.score(F.col("text")).alias("score")).distinct()
+    if lexicon.inline:
+        return tweets.select("id", lexicon.score(F.col("text")).alias("score")).distinct()
+    return lexicon.scored(tweets.select("id", "text").distinct(), ["id"]).select("id", "score")
 
 
 def polarity_hits(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -87,12 +89,16 @@ def polarity_hits(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     Positions count every space-split token, empty ones included.  The hit list
     is built per row with array functions, so only posts with hits are shuffled.
     """
-    toks = ascii_space_tokens(F.col("text"))
-    indexed = F.transform(toks, lambda t, i: F.struct(i.alias("position"), t.alias("word")))
-    hits = F.filter(indexed, lambda s: lexicon.weight_of(s["word"]).isNotNull())
-    per_post = tweets.select("id", hits.alias("hits")).where(F.size("hits") > 0)
-    rows = per_post.distinct().select("id", F.inline("hits"))
-    weight = lexicon.weight_of(F.col("word"))
+    if lexicon.inline:
+        toks = ascii_space_tokens(F.col("text"))
+        indexed = F.transform(toks, lambda t, i: F.struct(i.alias("position"), t.alias("word")))
+        hits = F.filter(indexed, lambda s: lexicon.weight_of(s["word"]).isNotNull())
+        per_post = tweets.select("id", hits.alias("hits")).where(F.size("hits") > 0)
+        rows = per_post.distinct().select("id", F.inline("hits"))
+        rows = rows.withColumn("weight", lexicon.weight_of(F.col("word")))
+    else:
+        rows = lexicon.polarity_hits(tweets.select("id", "text").distinct(), ["id"])
+    weight = F.col("weight")
     return rows.select(
         "id",
         F.col("position").cast("int"),

@@ -28,15 +28,23 @@ SERIES_COLUMNS = ["ticker", "bucket_start", "frequency", "sentiment"]
 
 
 def scored_posts(tweets: DataFrame, lexicon: Lexicon, *extra: str) -> DataFrame:
-    """Distinct timed posts that mention a ticker: id, ts, tickers, score, extra."""
+    """Distinct timed posts that mention a ticker: id, ts, tickers, score, extra.
+
+    With an inlined lexicon the score is computed in the scan and the text
+    never crosses the network; a lexicon too large to inline is joined after
+    copies are dropped.
+    """
     projected = tweets.select(
         "id",
         post_time(F.col("created_at")).alias("ts"),
         mentions(F.col("text")).alias("tickers"),
-        lexicon.score(F.col("text")).alias("score"),
+        *([lexicon.score(F.col("text")).alias("score")] if lexicon.inline else ["text"]),
         *extra,
     ).where(F.col("ts").isNotNull() & (F.size("tickers") > 0))
-    return projected.distinct()
+    posts = projected.distinct()
+    if lexicon.inline:
+        return posts
+    return lexicon.scored(posts, ["id"]).drop("text")
 
 
 def mention_rows(tweets: DataFrame, lexicon: Lexicon, *extra: str) -> DataFrame:
@@ -110,11 +118,11 @@ def text_sentiment(tweets: DataFrame, lexicon: Lexicon, grain: str = "hour") ->
         post_time(F.col("created_at")).alias("ts"),
         "text",
     ).where(F.col("ts").isNotNull() & F.col("text").isNotNull())
-    posts = posts.distinct()
+    posts = lexicon.scored(posts.distinct(), ["id"])
     return posts.groupBy(
         bucket_start(F.col("ts"), grain).alias("bucket_start"), "text"
     ).agg(
-        F.sum(lexicon.score(F.col("text"))).cast("bigint").alias("sentiment"),
+        F.sum("score").cast("bigint").alias("sentiment"),
         F.count(F.lit(1)).alias("posts"),
     )
 

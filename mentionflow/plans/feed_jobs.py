@@ -52,10 +52,11 @@ def feed_series(feed: DataFrame, lexicon, grain: str = "hour") -> tuple[DataFram
     keyed = good.select(
         F.coalesce(F.col("id"), -F.col("msg_offset") - 1).alias("post_key"),
         "ts",
+        "text",
         mentions(F.col("text")).alias("tickers"),
-        lexicon.score(F.col("text")).alias("score"),
     ).where(F.size("tickers") > 0)
-    rows = keyed.dropDuplicates(["post_key"]).select("ts", F.explode("tickers").alias("ticker"), "score")
+    scored = lexicon.scored(keyed.dropDuplicates(["post_key"]), ["post_key"])
+    rows = scored.select("ts", F.explode("tickers").alias("ticker"), "score")
     return series.series_from_mentions(rows, grain), rejects
 
 

@@ -126,6 +126,16 @@ def write_view(
     )
 
 
+SEP = "\u0001"
+
+
+def _partition_key(partitions: Sequence[str]) -> Column:
+    """One string per partition; a filter on it prunes the scan to those partitions."""
+    if len(partitions) == 1:
+        return F.col(partitions[0])
+    return F.concat_ws(SEP, *[F.col(p) for p in partitions])
+
+
 def upsert_view(
     spark: SparkSession,
     rows: DataFrame,
@@ -149,14 +159,7 @@ def upsert_view(
     if not touched:
         return
     stored = spark.read.schema(rows.schema).parquet(path)
-    cond = None
-    for values in touched:
-        clause = None
-        for col, value in zip(partitions, values):
-            term = F.col(col) == F.lit(value)
-            clause = term if clause is None else clause & term
-        cond = clause if cond is None else cond | clause
-    kept = stored.where(cond).join(rows.select(*key).distinct(), key, "left_anti")
+    kept = stored.where(_partition_key(partitions).isin([SEP.join(v) for v in touched])).join(rows.select(*key).distinct(), key, "left_anti")
     merged = rows.unionByName(kept.select(*rows.columns))
     # The dynamic overwrite writes into Spark's own staging folder and swaps the
     # touched partitions in only when the job commits, after every task has
