@@ -94,6 +94,23 @@ def parse_bars(lines: DataFrame, zone: str = PACIFIC) -> DataFrame:
     )
 
 
+def bar_files(spark, path: str) -> DataFrame:
+    """Archived bar CSV files as (archive_file, line_no, line) rows.
+
+    Each file is read whole and split into numbered lines, so line numbers
+    are exact; archive files are rolled at a bounded size, which bounds each
+    task's file.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("archive_file"), "value"
+    )
+    lines = files.select(
+        "archive_file",
+        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("line_no", "line"),
+    )
+    return lines.withColumn("line_no", F.col("line_no").cast("int"))
+
+
 def read_bars(lines: DataFrame, zone: str = PACIFIC) -> DataFrame:
     return parse_bars(lines, zone).select(*BAR_COLUMNS)
 

@@ -135,6 +135,19 @@ def parse_post_documents(messages: DataFrame, value: str = "value") -> DataFrame
     )
 
 
+def read_post_files(spark, path: str) -> DataFrame:
+    """Typed posts from JSON-lines files (one document per line), rejects kept.
+
+    Each line is read as text and parsed with the explicit document schema, so
+    a broken line becomes a reject instead of failing the scan.  Files have no
+    message offsets, so ``msg_offset`` is null and rows carry the file name.
+    """
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"), F.lit(None).cast("bigint").alias("msg_offset"), "value"
+    )
+    return parse_post_documents(lines).select("file", *PARSED_POST_COLUMNS)
+
+
 def read_posts(feed: DataFrame) -> DataFrame:
     """Typed posts from the raw post topic, one row per message, rejects kept with a reason."""
     return parse_post_documents(distinct_messages(feed)).select(*PARSED_POST_COLUMNS)

@@ -97,9 +97,25 @@ def last_dumps(lines: DataFrame) -> DataFrame:
     return latest.select(F.col("_m.dump_id").alias("dump_id"))
 
 
-def new_lines(lines: DataFrame) -> DataFrame:
-    """Distinct content lines of each dump that the previous dump did not contain."""
-    distinct = content_lines(lines).select("dump_id", "ticker", "line").distinct()
-    with_prev = distinct.join(previous_dumps(lines).select("dump_id", "prev_dump_id"), "dump_id")
-    earlier = distinct.select(F.col("dump_id").alias("prev_dump_id"), "line")
-    return with_prev.join(earlier, ["prev_dump_id", "line"], "left_anti").select("dump_id", "ticker", "line")
+def new_lines(lines: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Content lines of each dump that the previous dump did not contain.
+
+    By default identical lines collapse to one.  With ``keep_repeats`` a line
+    repeated n times in a dump and m times in the previous one yields n - m
+    rows (multiset difference), so repeated identical trades survive.
+    """
+    content = content_lines(lines).select("dump_id", "ticker", "line")
+    prev = previous_dumps(lines).select("dump_id", "prev_dump_id")
+    if not keep_repeats:
+        distinct = content.distinct()
+        with_prev = distinct.join(prev, "dump_id")
+        earlier = distinct.select(F.col("dump_id").alias("prev_dump_id"), "line")
+        return with_prev.join(earlier, ["prev_dump_id", "line"], "left_anti").select("dump_id", "ticker", "line")
+    counts = content.groupBy("dump_id", "ticker", "line").agg(F.count(F.lit(1)).alias("n"))
+    earlier = counts.select(F.col("dump_id").alias("prev_dump_id"), "line", F.col("n").alias("m"))
+    diff = counts.join(prev, "dump_id").join(earlier, ["prev_dump_id", "line"], "left").select(
+        "dump_id", "ticker", "line", (F.col("n") - F.coalesce(F.col("m"), F.lit(0))).alias("extra")
+    ).where(F.col("extra") > 0)
+    return diff.select(
+        "dump_id", "ticker", "line", F.explode(F.array_repeat(F.lit(1), F.col("extra").cast("int"))).alias("_")
+    ).drop("_")

@@ -78,6 +78,15 @@ def distinct_arrivals(stream: DataFrame, keys: list[str], arrival: str = "receiv
     return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(keys)
 
 
+def preview(stream: DataFrame, name: str, to_console: bool = False, mode: str = "update"):
+    """Show a stream's results while it runs: the console, or an in-memory
+    table queryable as ``name``.  For small results only."""
+    writer = stream.writeStream.outputMode(mode)
+    if to_console:
+        return writer.format("console").option("truncate", False).start()
+    return writer.format("memory").queryName(name).start()
+
+
 def trigger_kwargs(every: str | None, available_now: bool = False) -> dict:
     """``DataStreamWriter.trigger`` arguments: a processing-time period, or drain and stop."""
     if available_now:

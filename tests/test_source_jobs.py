@@ -131,3 +131,32 @@ def test_previous_dump_crosses_days(spark):
     ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
     prev = {r.dump_id: r.prev_dump_id for r in trades.previous_dumps(lines).collect()}
     assert prev == {"d1": None, "d2": "d1", "d3": "d2", "d4": "d3", "e1": None}
+
+
+def test_dump_delta_can_keep_repeated_trades(spark):
+    lines = spark.createDataFrame(
+        [("d1", "T", "2025-01-01 10:00:00", 0, "a"), ("d2", "T", "2025-01-01 11:00:00", 0, "a"),
+         ("d2", "T", "2025-01-01 11:00:00", 1, "b"), ("d2", "T", "2025-01-01 11:00:00", 2, "b")],
+        "dump_id string, ticker string, fetched_at string, line_no int, line string",
+    ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    collapsed = sorted((r.dump_id, r.line) for r in trades.new_lines(lines).collect())
+    repeated = sorted((r.dump_id, r.line) for r in trades.new_lines(lines, keep_repeats=True).collect())
+    assert collapsed == [("d1", "a"), ("d2", "b")]
+    assert repeated == [("d1", "a"), ("d2", "b"), ("d2", "b")]
+
+
+def test_file_readers(spark, tmp_path):
+    from mentionflow.sources import bars as bar_source
+    from mentionflow.sources import posts as post_source
+
+    bar_file = tmp_path / "bars.csv"
+    bar_file.write_text("1.5,A,2016-12-02 06:30:00,1,2,0.5,1.5,10\n\n1,A,S,1,1,1,1,1\n")
+    lines = bar_source.bar_files(spark, str(bar_file))
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [
+        (0, "1.5,A,2016-12-02 06:30:00,1,2,0.5,1.5,10"), (1, ""), (2, "1,A,S,1,1,1,1,1")]
+    assert [r.reject_reason for r in bar_source.read_bars(lines).orderBy("line_no").collect()] == [None, "bad_time"]
+    # made-up post documents for the test
+    post_file = tmp_path / "posts.json"
+    post_file.write_text('{"id": 1, "created_at": "Sat Nov 05 03:26:06 +0000 2016", "text": "$A buy"}\n{"id": 2, "text": "x\n')
+    parsed = post_source.read_post_files(spark, str(post_file)).collect()
+    assert sorted(r.reject_reason or "" for r in parsed) == ["", "malformed_json"]
