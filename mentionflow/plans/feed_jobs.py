@@ -3,6 +3,8 @@ parsing, filtering by watchlist, producers and archive slots."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ TEXT_TOPIC = "posts_text"
 TRACKED_TOPIC = "tracked_posts"
 MESSAGES_TOPIC = "messages"
 
+log = logging.getLogger("mentionflow")
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
@@ -63,7 +67,9 @@ def feed_series(feed: DataFrame, lexicon, grain: str = "hour") -> tuple[DataFram
 def feed_lines_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly ticker series built straight from raw post messages."""
     feed = _table(spark, folder, "feed_lines")
-    hourly, _ = feed_series(feed, load_lexicon(spark, folder))
+    hourly, rejects = feed_series(feed, load_lexicon(spark, folder))
+    counts = {r["reject_reason"]: r["n"] for r in rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    log.info("rejected post messages by reason: %s", counts)
     return hourly
 
 

@@ -8,6 +8,7 @@ root explicitly for scheduled use.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ BOARD_GRAINS = ("minute", "hour", "day", "week", "month", "year")
 
 HOURLY_VIEW = "ticker_series_hour"
 
+log = logging.getLogger("mentionflow")
+
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon]:
     configure(spark)
@@ -73,7 +76,8 @@ def ticker_series_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The batch series job: every grain, one stored view per grain, read back."""
     tweets, lexicon = _inputs(spark, folder)
     root = run_dir(spark, "series-views")
-    ticker_series_into(spark, tweets, lexicon, root)
+    counts = ticker_series_into(spark, tweets, lexicon, root)
+    log.info("series views written under %s; posts without a parsable time: %d", root, counts["untimed_posts"])
     return read_series_views(spark, root)
 
 
