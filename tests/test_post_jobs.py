@@ -96,3 +96,50 @@ def test_iso_week_year_boundary(spark):
     assert rows[1] == (2026, 1, "2025-12-29 00:00:00")
     assert rows[2] == (2026, 1, "2025-12-29 00:00:00")
     assert rows[3] == (2025, 52, "2025-12-22 00:00:00")
+
+
+def test_hourly_ranking_of_sample_posts(spark):
+    from mentionflow.operators import ranking, series
+
+    # made-up posts for the test
+    tweets = spark.createDataFrame(
+        [
+            (1, "Sat Nov 05 03:26:06 +0000 2016", "$AAPL $AAPL buy"),
+            (2, "Sat Nov 05 03:26:30 +0000 2016", "$AAPL $AAPL buy"),
+            (3, "Sat Nov 05 03:26:59 +0000 2016", "sell short $IBM, buy $GE"),
+            (4, "Sat Nov 05 03:40:00 +0000 2016", "$AAPL down"),
+            (5, "Sun Jan 01 00:00:00 +0000 2017", "top10 buy_now $GE"),
+        ],
+        "id bigint, created_at string, text string",
+    )
+    hourly = series.ticker_series(tweets, LEXICON, "hour")
+    top = ranking.top_k_per_period(hourly, 10).where(F.col("bucket_start") == "2016-11-05 03:00:00")
+    got = [(r.ticker, r.frequency, r.sentiment, r.rank) for r in top.orderBy("rank").collect()]
+    assert got == [("AAPL", 5, 3, 1), ("GE", 1, -1, 2), ("IBM", 1, -1, 3)]
+
+
+@pytest.mark.parametrize(
+    "ts,minutes,label",
+    [
+        ("2013-01-04 10:06:00", 15, "20130104100000"),
+        ("2013-01-04 10:23:00", 15, "20130104101500"),
+        ("2013-01-04 10:59:00", 15, "20130104104500"),
+        ("2013-01-04 10:21:00", 30, "20130104100000"),
+        ("2013-01-04 10:49:00", 30, "20130104103000"),
+        ("2013-01-04 11:18:00", 0, "2013-01-04"),
+    ],
+)
+def test_time_slots(spark, ts, minutes, label):
+    from mentionflow.functions.timegrain import time_slot
+
+    df = spark.createDataFrame([(ts,)], "t string").select(F.to_timestamp("t").alias("t"))
+    assert df.select(time_slot(F.col("t"), minutes)).first()[0] == label
+
+
+def test_author_influence_ratios(spark):
+    tweets = spark.createDataFrame(
+        [(1, (830, 378, "d")), (2, (500, 10, None)), (3, (22, 11, "")), (4, (None, 50, "x")), (5, (7, None, "y"))],
+        "id bigint, user struct<followers_count: bigint, friends_count: bigint, description: string>",
+    )
+    got = {r.id: (round(r.influence, 4), r.description) for r in post_ops.author_influence(tweets).collect()}
+    assert got == {1: (2.1958, "d"), 2: (1.0, None), 3: (2.0, ""), 4: (1.0, "x"), 5: (1.0, "y")}
