@@ -128,7 +128,3 @@ def time_slot(ts: Column, minutes: int) -> Column:
         mins=(F.floor(F.minute(ts) / minutes) * minutes).cast("int")
     )
     return F.date_format(floored, "yyyyMMddHHmmss")
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

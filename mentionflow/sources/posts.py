@@ -53,23 +53,6 @@ PARSED_POST_COLUMNS = [
 ]
 
 
-def distinct_posts(tweets: DataFrame, *columns: str | Column) -> DataFrame:
-    """Project ``columns`` (which must include ``id``) and keep one copy per id."""
-    return tweets.select(*columns).distinct()
-
-
-def with_event_time(tweets: DataFrame, name: str = "ts") -> DataFrame:
-    return tweets.withColumn(name, post_time(F.col("created_at")))
-
-
-def timed_posts(tweets: DataFrame, *columns: str | Column) -> DataFrame:
-    """Distinct posts with a parsable event time ``ts`` plus ``columns``."""
-    projected = tweets.select(
-        "id", post_time(F.col("created_at")).alias("ts"), *columns
-    ).where(F.col("ts").isNotNull())
-    return projected.distinct()
-
-
 def distinct_messages(feed: DataFrame, topic: str | None = POST_TOPIC) -> DataFrame:
     """Messages of one topic, each (topic, msg_offset) once."""
     if topic is not None:
