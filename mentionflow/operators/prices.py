@@ -1,8 +1,9 @@
 """Price bars: corrections, per-period latest bars and OHLCV roll-ups.
 
-All aggregates here are decomposable (min/max of structs, sums, counts), so
-each task pre-aggregates its rows before the shuffle and a hot ticker costs
-one row per task and period.  Several grains share one aggregate by expanding
+All aggregates here are decomposable (min/max, min_by/max_by on time, sums,
+counts), so each task pre-aggregates its rows before the shuffle and a hot
+ticker costs one row per task and period.  Corrections keep a struct maximum
+so that equal versions break ties on the values, the same on every run.  Several grains share one aggregate by expanding
 each bar into one key per grain.
 """
 
@@ -44,48 +45,41 @@ def _grain_keys(grains: Sequence[str], zone: str):
 
 
 def last_bar_per_period(bars: DataFrame, grains: Sequence[str] = PERIOD_GRAINS, zone: str = PACIFIC) -> DataFrame:
-    """Per grain, ticker and period, the values of the period's latest bar."""
+    """Per grain, ticker and period, the values of the period's latest bar.
+
+    Bar times are unique per ticker once corrections are applied, so taking
+    each value at the greatest time picks one bar; ``max_by`` keeps fixed-width
+    buffers and the aggregation stays a hash aggregation.
+    """
     keyed = bars.select(F.inline(_grain_keys(grains, zone)), "ticker", "ts", *PRICE_NAMES)
-    latest = F.max(F.struct("ts", *PRICE_NAMES))
-    return keyed.groupBy("grain", "ticker", "bucket_start").agg(latest.alias("_b")).select(
-        "grain", "ticker", "bucket_start", *[F.col(f"_b.{p}").alias(p) for p in PRICE_NAMES]
+    return keyed.groupBy("grain", "ticker", "bucket_start").agg(
+        *[F.max_by(p, "ts").alias(p) for p in PRICE_NAMES]
     )
 
 
-def rollup_ohlcv(bars: DataFrame, grains: Sequence[str] = PERIOD_GRAINS, zone: str = PACIFIC) -> DataFrame:
-    """True period bars: first open, highest high, lowest low, last close, summed volume."""
-    keyed = bars.select(F.inline(_grain_keys(grains, zone)), "ticker", "ts", *PRICE_NAMES)
-    return keyed.groupBy("grain", "ticker", "bucket_start").agg(
-        F.min(F.struct("ts", "open")).alias("_first"),
+def _ohlcv() -> list:
+    """Open of the earliest bar, high, low, close of the latest bar, volume, count.
+
+    Bar times are unique per ticker after corrections, so ``min_by``/``max_by``
+    on time pick single bars and keep the aggregation a hash aggregation.
+    """
+    return [
+        F.min_by("open", "ts").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max(F.struct("ts", "close")).alias("_last"),
+        F.max_by("close", "ts").alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
-    ).select(
-        "grain",
-        "ticker",
-        "bucket_start",
-        F.col("_first.open").alias("open"),
-        "high",
-        "low",
-        F.col("_last.close").alias("close"),
-        "volume",
-        "bars",
-    )
+    ]
+
+
+def rollup_ohlcv(bars: DataFrame, grains: Sequence[str] = PERIOD_GRAINS, zone: str = PACIFIC) -> DataFrame:
+    """True period bars: first open, highest high, lowest low, last close, summed volume."""
+    keyed = bars.select(F.inline(_grain_keys(grains, zone)), "ticker", "ts", *PRICE_NAMES)
+    return keyed.groupBy("grain", "ticker", "bucket_start").agg(*_ohlcv())
 
 
 def daily_bars(bars: DataFrame, zone: str) -> DataFrame:
     """Per ticker and calendar day of ``zone``: OHLCV, the day as a date, bar count."""
     day = F.to_date(F.from_utc_timestamp(F.col("ts"), zone))
-    return bars.groupBy("ticker", day.alias("day")).agg(
-        F.min(F.struct("ts", "open")).alias("_first"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max(F.struct("ts", "close")).alias("_last"),
-        F.sum("volume").alias("volume"),
-        F.count(F.lit(1)).alias("bars"),
-    ).select(
-        "ticker", "day", F.col("_first.open").alias("open"), "high", "low",
-        F.col("_last.close").alias("close"), "volume", "bars",
-    )
+    return bars.groupBy("ticker", day.alias("day")).agg(*_ohlcv())
