@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -167,6 +167,60 @@ def upsert_view(
     write_view(merged, root, name, partitions)
 
 
+def append_versions(
+    rows: DataFrame,
+    root: str,
+    name: str,
+    version: int,
+    partitions: Sequence[str] = ("period",),
+) -> None:
+    """Merge-on-read write: append ``rows`` stamped with ``version``.
+
+    For high-rate streams, where rewriting every touched partition each
+    trigger costs more than the change itself.  Each write costs only the
+    changed rows; :func:`read_latest` resolves keys at read time and
+    :func:`compact_versions` folds old versions away.  Appending the same
+    version twice (a replayed batch) adds identical rows, which resolve to the
+    same result.
+    """
+    stamped = rows.withColumn("version", F.lit(version).cast("bigint"))
+    rebalanced(stamped, partitions).write.mode("append").partitionBy(*partitions).parquet(view_path(root, name))
+
+
+def _newest(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = Window.partitionBy(*key).orderBy(F.desc("version"))
+    return stored.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
+
+
+def read_latest(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: str,
+    key: Sequence[str],
+    partitions: Sequence[str] = ("period",),
+) -> DataFrame:
+    """The newest version of every key of a merge-on-read view (version dropped).
+
+    Each window partition holds the versions of one key, so it stays small.
+    """
+    stored = read_view(spark, root, name, schema + ", version BIGINT", partitions)
+    return _newest(stored, list(key) + [p for p in partitions if p not in key]).drop("version")
+
+
+def compact_versions(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: str,
+    key: Sequence[str],
+    partitions: Sequence[str] = ("period",),
+) -> None:
+    """Rewrite every partition with only the newest version of each key."""
+    stored = read_view(spark, root, name, schema + ", version BIGINT", partitions)
+    write_view(_newest(stored, list(key) + [p for p in partitions if p not in key]), root, name, partitions)
+
+
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write a view as CSV with a header; times keep microseconds and the UTC offset."""
     (

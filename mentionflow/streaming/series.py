@@ -76,15 +76,31 @@ def bounded_series(posts: DataFrame, lexicon: Lexicon, grain: str, lateness: str
                       "frequency", "sentiment")
 
 
-def upsert_series_batch(root: str, view: str):
-    """A ``foreachBatch`` function that upserts changed series rows into ``view``."""
+SERIES_PARTITIONS = ("grain", "period")
+SERIES_STREAM_KEY = ["grain", *views.SERIES_KEY]
+
+
+def upsert_series_batch(root: str, view: str, merge_on_read: bool = False, compact_every: int = 0):
+    """A ``foreachBatch`` function writing changed series rows into ``view``.
+
+    By default rows are upserted (copy-on-write: touched partitions are
+    rewritten).  With ``merge_on_read`` each batch appends its changed totals
+    stamped with the batch id, and every ``compact_every`` batches the view is
+    compacted to the newest version per key.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
         try:
             rows = batch.withColumn("period", views.period_by_grain(F.col("bucket_start"), F.col("grain")))
-            views.upsert_view(batch.sparkSession, rows, root, view, ["grain", *views.SERIES_KEY],
-                              partitions=("grain", "period"))
+            if merge_on_read:
+                views.append_versions(rows, root, view, batch_id, SERIES_PARTITIONS)
+                if compact_every and batch_id % compact_every == compact_every - 1:
+                    views.compact_versions(spark, root, view, views.SERIES_SCHEMA, SERIES_STREAM_KEY,
+                                           SERIES_PARTITIONS)
+            else:
+                views.upsert_view(spark, rows, root, view, SERIES_STREAM_KEY, partitions=SERIES_PARTITIONS)
         finally:
             batch.unpersist()
 
@@ -101,11 +117,15 @@ def start_series_stream(
     every: str = "15 seconds",
     available_now: bool = False,
     lateness: str | None = None,
+    merge_on_read: bool = False,
+    compact_every: int = 0,
 ) -> StreamingQuery:
     """Start the streaming series job; one checkpoint location per query.
 
     Restarting with the same checkpoint resumes the state and the source
-    offsets: nothing committed is processed again and nothing is lost.
+    offsets: nothing committed is processed again and nothing is lost.  With
+    ``merge_on_read`` a trigger costs only its changed rows (read the view
+    with ``read_series_view(..., merge_on_read=True)``).
     """
     if lateness is None:
         agg = running_series(posts, lexicon, grains)
@@ -115,15 +135,18 @@ def start_series_stream(
         agg = bounded_series(posts, lexicon, grains[0], lateness)
     return (
         agg.writeStream.outputMode("update")
-        .foreachBatch(upsert_series_batch(root, view))
+        .foreachBatch(upsert_series_batch(root, view, merge_on_read, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_kwargs(every, available_now))
         .start()
     )
 
 
-def read_series_view(spark, root: str, view: str = "ticker_series_stream") -> DataFrame:
-    stored = views.read_view(spark, root, view, views.SERIES_SCHEMA, partitions=("grain", "period"))
+def read_series_view(spark, root: str, view: str = "ticker_series_stream", merge_on_read: bool = False) -> DataFrame:
+    if merge_on_read:
+        stored = views.read_latest(spark, root, view, views.SERIES_SCHEMA, SERIES_STREAM_KEY, SERIES_PARTITIONS)
+    else:
+        stored = views.read_view(spark, root, view, views.SERIES_SCHEMA, partitions=SERIES_PARTITIONS)
     return stored.select("grain", "ticker", "bucket_start", "frequency", "sentiment")
 
 

@@ -219,3 +219,15 @@ def test_archive_replay_replaces_its_own_files(spark):
     write(rows, 7)
     write(rows, 7)
     assert message_streams.read_archive(spark, f"{root}/archive").count() == 5
+
+
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_merge_on_read_series_equals_batch(spark, compact_every):
+    root = run_dir(spark, "mor-test")
+    _land(spark, POSTS, f"{root}/landing", 1)
+    series.start_series_stream(_stream(spark, f"{root}/landing"), LEXICON, root, f"{root}/ck",
+                               grains=("minute", "hour"), available_now=True, merge_on_read=True,
+                               compact_every=compact_every).awaitTermination()
+    got = [tuple(r) for r in series.read_series_view(spark, root, merge_on_read=True).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _batch(spark, ("minute", "hour"))
