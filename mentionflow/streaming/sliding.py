@@ -91,8 +91,11 @@ def _pane_period(col: F.Column) -> F.Column:
 def refresh_snapshots(spark: SparkSession, changed: DataFrame, root: str, k: int = 5) -> None:
     """Re-rank every window that contains a changed pane and upsert its snapshot.
 
-    Only the days that can hold those windows' panes are read from the pane
-    view; the list of days is bounded by the calendar span of the batch.
+    The work follows the changed panes: the pane view is pruned to the days
+    that can hold their windows (a list bounded by the calendar span of the
+    batch), then narrowed to the 600 s blocks holding or next to a changed pane:
+    a superset of the panes that share a window with it, found with a join on
+    a block list of at most 144 entries per day.
     """
     ends = changed.select(
         F.explode(
@@ -109,7 +112,10 @@ def refresh_snapshots(spark: SparkSession, changed: DataFrame, root: str, k: int
         _pane_period(F.col("pane_start") + reach),
     )
     days = sorted(r[0] for r in changed.select(F.explode(nearby)).distinct().collect())
+    block = F.floor(F.unix_seconds(F.col("pane_start")) / WINDOW_SECONDS)
+    near = changed.select(F.explode(F.array(block - 1, block, block + 1)).alias("_block")).distinct()
     panes = views.read_view(spark, root, PANES_VIEW, views.PANE_SCHEMA).where(F.col("period").isin(days))
+    panes = panes.withColumn("_block", block).join(near, "_block", "left_semi").drop("_block")
     totals = window_totals(panes).join(ends, "window_end", "left_semi")
     snaps = top_per_window(totals, k).withColumn(
         "period", F.date_format(F.timestamp_millis(F.col("timestamp")), "yyyy-MM-dd")
