@@ -60,3 +60,43 @@ def test_empty_summary(spark):
     empty = spark.createDataFrame([], views.SERIES_SCHEMA)
     row = views.summarize(empty, views.SERIES_KEY, "frequency").first()
     assert row.row_count == 0 and row.first_ticker is None and row.frequency_sum is None
+
+
+def _sample_posts(spark, rows):
+    # made-up posts for the test: (id, created_at, text)
+    return spark.createDataFrame(rows, "id bigint, created_at string, text string")
+
+
+def test_board_rerun_leaves_no_stale_rows(spark):
+    from mentionflow.functions.text import Lexicon
+
+    lexicon = Lexicon.from_weights({"buy": 1})
+    root = run_dir(spark, "board-rerun")
+    first = _sample_posts(spark, [
+        (1, "Sat Nov 05 03:26:06 +0000 2016", "$AAPL buy"),
+        (2, "Sat Nov 05 03:27:06 +0000 2016", "$IBM"),
+        (3, "Sun Nov 06 10:00:00 +0000 2016", "$GE"),
+    ])
+    second = _sample_posts(spark, [(1, "Sat Nov 05 03:26:06 +0000 2016", "$AAPL buy")])
+    jobs.trending_boards_into(spark, first, lexicon, root, grains=("hour",))
+    jobs.trending_boards_into(spark, second, lexicon, root, grains=("hour",))
+    stored = views.read_view(spark, root, "trending_board", views.BOARD_SCHEMA, partitions=("grain", "period"))
+    got = sorted((r.ticker, str(r.bucket_start), r.rank) for r in stored.collect())
+    # the 2016-11-05 period was rewritten, so IBM is gone; the GE period was not touched
+    assert got == [("AAPL", "2016-11-05 03:00:00", 1), ("GE", "2016-11-06 10:00:00", 1)]
+
+
+def test_series_rerun_replaces_equal_keys(spark):
+    from mentionflow.functions.text import Lexicon
+
+    lexicon = Lexicon.from_weights({"buy": 1})
+    root = run_dir(spark, "series-rerun")
+    posts = _sample_posts(spark, [
+        (1, "Sat Nov 05 03:26:06 +0000 2016", "$AAPL buy"),
+        (2, "junk", "$AAPL"),
+    ])
+    first = jobs.ticker_series_into(spark, posts, lexicon, root, grains=("hour", "day"))
+    jobs.ticker_series_into(spark, posts, lexicon, root, grains=("hour", "day"))
+    stored = sorted(tuple(r) for r in jobs.read_series_views(spark, root).collect())
+    assert first == {"untimed_posts": 1}
+    assert [(g, t, f, s) for g, t, _, f, s in stored] == [("day", "AAPL", 1, 1), ("hour", "AAPL", 1, 1)]
