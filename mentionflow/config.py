@@ -1,10 +1,10 @@
 """Session settings and storage locations shared by every job.
 
 All jobs bucket and format times in UTC, so the session zone is pinned to UTC
-before any time expression is built.  Scratch output (stored views, staged
+before any time expression is built.  Scratch output (stored views and their
 upserts, stream checkpoints, topic folders) lives under the folder the cluster
 names in ``spark.checkpoint.dir``; on a cluster that is a shared file system,
-never a machine-local temporary folder.
+never a folder local to one machine (see :func:`shared_dir` for local mode).
 """
 
 from __future__ import annotations

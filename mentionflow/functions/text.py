@@ -102,7 +102,7 @@ class Lexicon:
     def score(self, text: Column) -> Column:
         """Sum of weights over the scorer's tokens; repeats count; null text is 0."""
         if not self.inline:
-            raise ValueError("lexicon too large to inline; use score_by_join")
+            raise ValueError("lexicon too large to inline; use Lexicon.scored, which joins it")
         weights = self._map()
         total = F.aggregate(
             raw_tokens(text),
