@@ -34,6 +34,7 @@ def rank_tickers(totals: DataFrame, k: int = 5) -> DataFrame:
     k best rows and only those reach the final merge.
     """
     top = totals.orderBy(F.desc("frequency"), F.asc("ticker")).limit(k)
+    # The numbering window has no partition key, but it only ever sees the k rows.
     numbered = Window.orderBy(F.desc("frequency"), F.asc("ticker"))
     return top.select(
         (F.row_number().over(numbered) - 1).cast("int").alias("id"),
