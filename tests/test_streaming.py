@@ -231,3 +231,36 @@ def test_merge_on_read_series_equals_batch(spark, compact_every):
     got = [tuple(r) for r in series.read_series_view(spark, root, merge_on_read=True).collect()]
     assert len(got) == len(set(got))
     assert set(got) == _batch(spark, ("minute", "hour"))
+
+
+def test_preview_shows_a_small_stream(spark):
+    from mentionflow.streaming.sources import preview
+
+    root = run_dir(spark, "preview-test")
+    _land(spark, POSTS, f"{root}/landing", 3)
+    counts = _stream(spark, f"{root}/landing", 10).groupBy("id").count()
+    query = preview(counts, "preview_counts", mode="complete")
+    try:
+        query.processAllAvailable()
+        got = {r.id: r["count"] for r in spark.table("preview_counts").collect()}
+    finally:
+        query.stop()
+    assert got[2] == 2 and len(got) == 9
+
+
+def test_compaction_keeps_only_newest_versions(spark):
+    from mentionflow.sources import views
+
+    root = run_dir(spark, "compact-test")
+    schema = "ticker string, bucket_start timestamp, frequency bigint, sentiment bigint"
+    for version, freq in [(0, 1), (1, 2), (2, 5)]:
+        rows = spark.createDataFrame([("A", dt.datetime(2025, 1, 1, 10), freq, 1)], schema).withColumn(
+            "period", F.lit("2025-01-01"))
+        views.append_versions(rows, root, "v", version)
+    stored = views.read_view(spark, root, "v", views.SERIES_SCHEMA + ", version BIGINT")
+    assert stored.count() == 3
+    views.compact_versions(spark, root, "v", views.SERIES_SCHEMA, views.SERIES_KEY)
+    compacted = views.read_view(spark, root, "v", views.SERIES_SCHEMA + ", version BIGINT").collect()
+    assert [(r.frequency, r.version) for r in compacted] == [(5, 2)]
+    latest = views.read_latest(spark, root, "v", views.SERIES_SCHEMA, views.SERIES_KEY).collect()
+    assert [(r.ticker, r.frequency) for r in latest] == [("A", 5)]
