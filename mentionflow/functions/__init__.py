@@ -1,0 +1 @@
+"""Column expressions: cashtags, tokens, the lexicon, time grains and delimited fields."""

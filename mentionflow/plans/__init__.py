@@ -1,0 +1 @@
+"""Jobs of (spark, folder) returning DataFrames, each with a DuckDB restatement."""

@@ -1,0 +1 @@
+"""Inputs and stored outputs: tables, parsers with rejects, serving views and topics."""

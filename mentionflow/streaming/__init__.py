@@ -1,0 +1 @@
+"""Structured Streaming jobs over post and raw-message streams."""
