@@ -78,22 +78,27 @@ def bytes_saved(text: str | None, model: ToxicityModel) -> float:
     return float(np.log(total))
 
 
-def _typical_beginnings(texts: list[tuple[str, int]]) -> Counter:
-    """Beginnings of words that are typical of toxic texts, with their contexts."""
-    before = (defaultdict(set), defaultdict(set))
-    totals = [1, 1]
-    for text, toxic in texts:
-        last = b""
+def _contexts(texts: Iterable[str], wanted: set[str] | None = None) -> tuple[dict[str, int], int]:
+    """How many different words precede each beginning, and the number of all words."""
+    before, total = defaultdict(set), 1
+    for text in texts:
+        last = 0
         for word in text.lower().split():
             for length in BEGINNINGS:
-                if len(word) >= length:
-                    before[toxic][word[:length]].add(last)
-            totals[toxic] += 1
-            last = word
-    contexts = {b: len(words) for b, words in before[1].items() if len(words) >= LEAST_CONTEXTS}
-    usual = {b: len(before[0].get(b, ())) + 1 for b in contexts}
-    scale = LEAST_RATIO * totals[1] / totals[0]
-    typical = {b: n for b, n in contexts.items() if n > scale * usual[b]}
+                if len(word) >= length and (wanted is None or word[:length] in wanted):
+                    before[word[:length]].add(last)
+            total += 1
+            last = hash(word)
+    return {beginning: len(words) for beginning, words in before.items()}, total
+
+
+def _typical_beginnings(texts: list[tuple[str, int]]) -> Counter:
+    """Beginnings of words that are typical of toxic texts, with their contexts."""
+    found, toxic_words = _contexts(text for text, toxic in texts if toxic)
+    contexts = {b: n for b, n in found.items() if n >= LEAST_CONTEXTS}
+    usual, other_words = _contexts((text for text, toxic in texts if not toxic), set(contexts))
+    scale = LEAST_RATIO * toxic_words / other_words
+    typical = {b: n for b, n in contexts.items() if n > scale * (usual.get(b, 0) + 1)}
     # Of beginnings that continue each other, the longest that still has half the contexts.
     return Counter(
         {
@@ -130,7 +135,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit(texts: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     """A model from texts with their label (1: toxic); without any, all scores are 0.5."""
     texts = [(text or "", int(toxic)) for text, toxic in texts]
-    usual = Counter(word for text, toxic in texts if not toxic for word in text.lower().split())
+    usual: Counter = Counter()
+    for text, toxic in texts:
+        if not toxic:
+            usual.update(text.lower().split())
     model = ToxicityModel(
         _dictionary(usual, ORDINARY_BYTES) or b" \n\t no text", _dictionary(_typical_beginnings(texts), 20_000)
     )
