@@ -37,6 +37,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 #: Bits of the hash per key and level; more bits mean fewer levels.
 BITS_PER_KEY = 2
+WORDS_PER_CALL = 10_000
 SPACE = "\t-\r \x85\xa0  -     　"
 #: A word with the space before it, or white space as the tokenizer groups it.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
@@ -60,7 +61,10 @@ class SpacedEncoder(WordEncoder):
         return [first, *(" " + word for word in rest)]
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = []
+        for at in range(0, len(words), WORDS_PER_CALL):  # the library's results are large
+            part = words[at : at + WORDS_PER_CALL]
+            found += [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int64, counts.sum()), counts
 
