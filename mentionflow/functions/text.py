@@ -17,8 +17,8 @@ CASHTAG_PATTERN = r"\$([A-Z]+)"
 # a-z and underscore: digits, punctuation, white space and non-ASCII letters.
 TOKEN_SEPARATOR = r"[^a-z_]+"
 
-# Largest lexicon that is inlined into expressions as a literal map.  Bigger
-# lexicons are scored with a join instead (see ``Lexicon``).
+# Largest lexicon whose words batch jobs put into their plans.  They join bigger
+# ones instead (see ``Lexicon``).
 INLINE_LEXICON_LIMIT = 50_000
 
 
@@ -59,15 +59,17 @@ def color_of(value: Column) -> Column:
     )
 
 
+def _one_of(words: list[str]):
+    return lambda token: token.isin(words)
+
+
 class Lexicon:
     """A word list with integer weights, loaded from a (word, weight) table.
 
-    A lexicon of bounded size is read once and inlined as a literal map, so
-    scoring stays a per-row expression with no join or shuffle.  The bound is
-    enforced: a table with more than ``limit`` rows is not inlined, and
-    :meth:`scored` and :meth:`polarity_hits` then join the table instead, which
-    scales with any lexicon size (Spark broadcasts it only if its measured size
-    allows).  Streaming jobs score per row and need an inlined lexicon.
+    Scoring looks tokens up in one hash set of words per distinct weight, a per-row
+    expression with no join or shuffle.  Batch jobs join the table instead once it
+    has more than ``limit`` rows (:meth:`scored`, :meth:`polarity_hits`), so that
+    plans stay small.  Streams always use the sets.  Both give the same scores.
     """
 
     def __init__(self, weights: dict[str, int] | None, table: DataFrame | None):
@@ -91,48 +93,40 @@ class Lexicon:
     def inline(self) -> bool:
         return self.weights is not None
 
-    def _map(self) -> Column:
-        if not self.weights:
-            return F.create_map().cast("map<string,int>")
-        pairs = []
-        for word, weight in sorted(self.weights.items()):
-            pairs += [F.lit(word), F.lit(weight)]
-        return F.create_map(*pairs)
+    def _words_by_weight(self) -> dict[int, list[str]]:
+        weights = self.weights
+        if weights is None:
+            weights = {r["word"]: r["weight"] for r in self.table.where("word is not null").collect()}
+        groups: dict[int, list[str]] = {}
+        for word, weight in sorted(weights.items()):
+            groups.setdefault(int(weight or 0), []).append(word)
+        return groups
 
     def score(self, text: Column) -> Column:
         """Sum of weights over the scorer's tokens; repeats count; null text is 0."""
-        if not self.inline:
-            raise ValueError("lexicon too large to inline; use Lexicon.scored, which joins it")
-        weights = self._map()
-        total = F.aggregate(
-            raw_tokens(text),
-            F.lit(0).cast("bigint"),
-            lambda acc, tok: acc + F.coalesce(weights[tok], F.lit(0)).cast("bigint"),
-        )
-        return F.coalesce(total, F.lit(0).cast("bigint"))
+        groups = {w: words for w, words in self._words_by_weight().items() if w}
+
+        def total(tokens: Column) -> Column:
+            hits = [F.size(F.filter(tokens, _one_of(words))) * weight for weight, words in groups.items()]
+            return sum(hits, F.lit(0)).cast("bigint")
+
+        # The one-element array gives the tokens a name, so the text is split once.
+        return F.coalesce(F.get(F.transform(F.array(raw_tokens(text)), total), F.lit(0)), F.lit(0).cast("bigint"))
 
     def weight_of(self, word: Column) -> Column:
         """Weight of a single case-sensitive word, null when not in the lexicon."""
-        if not self.inline:
-            raise ValueError("lexicon too large to inline; join on word instead")
-        return self._map()[word]
+        found = F.lit(None).cast("int")
+        for weight, words in self._words_by_weight().items():
+            found = F.when(word.isin(words), weight).otherwise(found)
+        return found
 
     def polarity_counts(self, text: Column) -> tuple[Column, Column]:
-        """Positive and negative hits of the ASCII, space-split, case-sensitive tokenizer.
-
-        A per-row expression, as streams need; requires an inlined lexicon.
-        """
-        if not self.inline:
-            raise ValueError("lexicon too large to inline; streams need an inlined lexicon")
-        weights = self._map()
-        toks = ascii_space_tokens(text)
-        pos = F.size(F.filter(toks, lambda t: weights[t] > 0))
-        neg = F.size(F.filter(toks, lambda t: weights[t] < 0))
-        zero = F.lit(0)
-        return (
-            F.when(text.isNull(), zero).otherwise(pos).cast("bigint"),
-            F.when(text.isNull(), zero).otherwise(neg).cast("bigint"),
-        )
+        """Positive and negative hits of the ASCII, space-split, case-sensitive tokenizer."""
+        groups, tokens = self._words_by_weight(), ascii_space_tokens(text)
+        positive = [word for weight, words in groups.items() if weight > 0 for word in words]
+        negative = [word for weight, words in groups.items() if weight < 0 for word in words]
+        counts = (F.size(F.filter(tokens, _one_of(words))) for words in (positive, negative))
+        return tuple(F.when(text.isNull(), F.lit(0)).otherwise(n).cast("bigint") for n in counts)
 
     def scored(self, df: DataFrame, key: list[str], text: str = "text", out: str = "score") -> DataFrame:
         """``df`` with ``out`` = score of ``df[text]``: inline when the lexicon is

@@ -66,7 +66,10 @@ def bucket_start(ts: Column, grain: str) -> Column:
 def bucket_start_in_zone(ts: Column, grain: str, zone: str) -> Column:
     """Start, as an instant, of the calendar period of ``zone`` holding ``ts``."""
     local = F.from_utc_timestamp(ts, zone)
-    return F.to_utc_timestamp(F.date_trunc(GRAIN_UNITS[check_grain(grain)], local), zone)
+    start = F.date_trunc(GRAIN_UNITS[check_grain(grain)], local)
+    if grain in ("second", "minute", "hour"):  # the hour that clocks repeat has two starts
+        return ts - (local - start)
+    return F.to_utc_timestamp(start, zone)
 
 
 def calendar_parts(bucket: Column, grain: str) -> dict[str, Column]:

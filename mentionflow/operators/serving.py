@@ -62,7 +62,7 @@ def leading_ticker(totals: DataFrame, measure: str) -> DataFrame:
 def choose_ticker(rows: DataFrame, ticker: str | DataFrame) -> DataFrame:
     if isinstance(ticker, str):
         return rows.where(F.col("ticker") == F.lit(ticker))
-    return rows.join(F.broadcast(ticker.select("ticker")), "ticker", "left_semi")
+    return rows.join(ticker.select("ticker"), "ticker", "left_semi")
 
 
 def ticker_timeline(minute_series: DataFrame, ticker: str | DataFrame) -> DataFrame:
@@ -123,11 +123,11 @@ def regroup_series(minute_series: DataFrame, unit: str = "hour", n: int = 4) ->
 def price_vs_mentions(minute_bars: DataFrame, minute_mentions: DataFrame, ticker: str | DataFrame) -> DataFrame:
     """One ticker's minute bars and minute mention counts on one UTC axis.
 
-    A full outer join on the minute: prices stay null where there is no bar,
+    Of several bars within a minute the latest counts.  A full outer join on the minute: prices stay null where there is no bar,
     frequency is 0 where there is no mention.
     """
-    bars = choose_ticker(minute_bars, ticker).select(
-        F.col("ts").alias("minute"), "open", "high", "low", "close"
+    bars = choose_ticker(minute_bars, ticker).groupBy(F.date_trunc("minute", "ts").alias("minute")).agg(
+        *(F.max_by(name, "ts").alias(name) for name in ("open", "high", "low", "close"))
     )
     counts = choose_ticker(minute_mentions, ticker).select(F.col("bucket_start").alias("minute"), "frequency")
     joined = bars.join(counts, "minute", "full_outer")

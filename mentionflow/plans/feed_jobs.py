@@ -75,7 +75,7 @@ def feed_lines_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_time_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Archive slots of every distinct message for 15-minute, 30-minute and daily rolls."""
-    feed = posts.distinct_messages(_table(spark, folder, "feed_lines"), topic=None)
+    feed = _table(spark, folder, "feed_lines").select("topic", "msg_offset", "received_at").distinct()
     return feed.select(
         "topic",
         "msg_offset",
@@ -105,25 +105,32 @@ def filter_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return keep_watched(tweets.select("id", "text"), watched).select("id", "text")
 
 
-def publish_watchlist_posts(spark: SparkSession, folder: str) -> DataFrame:
+def _published(rows: DataFrame, topic: str, schema: str, servers: str | None) -> DataFrame:
+    """Publish ``rows`` to Kafka ``servers``, or else to a folder topic, and return what was published."""
+    spark = rows.sparkSession
+    if servers:
+        topics.publish(rows, topic, servers=servers)
+        return rows
+    root = run_dir(spark, topic)
+    topics.publish(rows, topic, root)
+    return topics.read_topic(spark, root, topic, schema)
+
+
+def publish_watchlist_posts(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The post producer: documents with text that mention a watchlist ticker, published as JSON."""
     feed = _table(spark, folder, "feed_lines")
     watched = universe.watchlist_tickers(_table(spark, folder, "watchlists"))
     parsed = posts.parse_post_documents(posts.distinct_messages(feed)).where(F.col("has_text"))
     docs = parsed.select("msg_offset", F.col("doc_id").alias("id"), F.col("doc_text").alias("text"), "value")
     kept = keep_watched(docs, watched, key="msg_offset")
-    root = run_dir(spark, "post-producer")
-    topics.publish(kept, TRACKED_TOPIC, root)
-    return topics.read_topic(spark, root, TRACKED_TOPIC, "msg_offset BIGINT, id BIGINT, text STRING, value STRING")
+    return _published(kept, TRACKED_TOPIC, "msg_offset BIGINT, id BIGINT, text STRING, value STRING", servers)
 
 
-def publish_text_posts(spark: SparkSession, folder: str) -> DataFrame:
+def publish_text_posts(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The text-only producer: English posts with a point on the globe, as bare text."""
     tweets = _table(spark, folder, "tweets")
     kept = post_ops.geo_language_posts(tweets, ("en",))
-    root = run_dir(spark, "text-producer")
-    topics.publish(kept, TEXT_TOPIC, root)
-    return topics.read_topic(spark, root, TEXT_TOPIC, "id BIGINT, value STRING")
+    return _published(kept, TEXT_TOPIC, "id BIGINT, value STRING", servers)
 
 
 # --- message pages --------------------------------------------------------
@@ -134,17 +141,13 @@ def flatten_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.flatten_messages(_table(spark, folder, "message_pages"))
 
 
-def publish_message_pages(spark: SparkSession, folder: str) -> DataFrame:
+def publish_message_pages(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The message poller: every message of every successful page, published as it came."""
     rows = messages.page_messages(_table(spark, folder, "message_pages")).withColumn(
         "value", F.col("message")
     )
-    root = run_dir(spark, "message-poller")
-    topics.publish(rows, MESSAGES_TOPIC, root)
-    published = topics.read_topic(
-        spark, root, MESSAGES_TOPIC, "page_id BIGINT, symbol STRING, position INT, message STRING"
-    )
-    return published
+    schema = "page_id BIGINT, symbol STRING, position INT, message STRING"
+    return _published(rows, MESSAGES_TOPIC, schema, servers)
 
 
 # --- DuckDB restatements --------------------------------------------------

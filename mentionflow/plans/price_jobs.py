@@ -55,7 +55,11 @@ def price_bars_into(spark: SparkSession, lines: DataFrame, root: str) -> None:
     )
     rejects.write.mode("overwrite").parquet(f"{root}/bar_rejects")
     good = parsed.where(F.col("reject_reason").isNull())
-    latest = prices.latest_statements(good, ["ingest_time"])
+    period_bars_into(spark, prices.latest_statements(good, ["ingest_time"]), root)
+
+
+def period_bars_into(spark: SparkSession, latest: DataFrame, root: str) -> None:
+    """Store, for every grain and period, the latest of the corrected minute bars."""
     periods = prices.last_bar_per_period(latest).withColumn(
         "period", views.period_by_grain(F.col("bucket_start"), F.col("grain"))
     )

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from mentionflow.config import configure, run_dir
 from mentionflow.functions.timegrain import PACIFIC, utc_to_wall_clock
 from mentionflow.operators import prices
-from mentionflow.plans.price_jobs import price_bars_into, read_price_views
+from mentionflow.plans.price_jobs import period_bars_into, read_price_views
 from mentionflow.sources import quotes, topics
 from mentionflow.sources.tables import read_table
 
 BARS_TOPIC = "bars"
+ARCHIVED_BARS = (
+    "archive_file STRING, line STRING, fetched_at TIMESTAMP, fetch_id STRING, ticker STRING, "
+    "ts TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE"
+)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +39,7 @@ def distinct_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def newest_statements(lines: DataFrame) -> DataFrame:
     """Per (ticker, minute) the bar of the latest fetch (ties: greater fetch id)."""
-    return prices.latest_statements(quotes.decoded_bars(lines), ["fetched_at", "fetch_id"])
+    return prices.latest_statements(quotes.accepted_bars(lines), ["fetched_at", "fetch_id"])
 
 
 def intraday_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +62,12 @@ def bar_messages(bars: DataFrame, ingest: F.Column, zone: str = PACIFIC) -> Data
     return bars.withColumn("value", value)
 
 
-def publish_intraday_bars_into(lines: DataFrame, root: str, at: dt.datetime | None = None) -> dict:
+def publish_intraday_bars_into(lines: DataFrame, root: str, at: dt.datetime | None = None,
+                               servers: str | None = None) -> dict:
     """Decode, drop repeated lines within a response, publish to the bars topic.
 
+    The topic is one of the Kafka ``servers`` if given, else a folder under ``root``.
+
     Returns the number of data lines that failed the shape check.
     """
     decoded = quotes.decode_quotes(lines)
@@ -69,7 +76,7 @@ def publish_intraday_bars_into(lines: DataFrame, root: str, at: dt.datetime | No
     messages = bar_messages(accepted, topics.publish_time_text(at)).select(
         "fetch_id", "ticker", "ts", *quotes.VALUE_NAMES, "value"
     )
-    topics.publish(messages, BARS_TOPIC, root)
+    topics.publish(messages, BARS_TOPIC, root, servers)
     return {"bad_shape_lines": bad_shape}
 
 
@@ -89,21 +96,20 @@ def quote_bars_batch(spark: SparkSession, folder: str) -> DataFrame:
     """End to end: decode responses, publish bars stamped with their fetch time,
     archive the topic as bar lines, and build the per-grain latest-bar views.
 
-    The fetch time is the ingest time, so the newest statement of a minute is
-    the one the price job keeps when it applies corrections.
+    The archive keeps each bar's instant and fetch beside its line: the line's wall
+    clock can't tell the two hours apart when clocks go back.
     """
     lines = _lines(spark, folder)
     root = run_dir(spark, "quote-bars")
-    accepted = quotes.decoded_bars(lines)
-    messages = bar_messages(accepted, topics.epoch_seconds_text(F.col("fetched_at")))
+    messages = bar_messages(quotes.accepted_bars(lines), topics.epoch_seconds_text(F.col("fetched_at")))
     archived = messages.select(
         F.concat(F.lit("quotes/"), F.date_format("fetched_at", "yyyy-MM-dd")).alias("archive_file"),
-        F.col("line_no"),
         F.col("value").alias("line"),
+        "fetched_at", "fetch_id", "ticker", "ts", *quotes.VALUE_NAMES,
     )
     topics.publish(archived, BARS_TOPIC, root)
-    archive = topics.read_topic(spark, root, BARS_TOPIC, "archive_file STRING, line_no INT, line STRING")
-    price_bars_into(spark, archive, root)
+    archive = topics.read_topic(spark, root, BARS_TOPIC, ARCHIVED_BARS)
+    period_bars_into(spark, prices.latest_statements(archive, ["fetched_at", "fetch_id"]), root)
     return read_price_views(spark, root)
 
 
@@ -146,11 +152,10 @@ decoded AS (
   FROM quote_values
 ),
 accepted AS (
-  SELECT DISTINCT ON (fetch_id, line) fetch_id, line, line_no, ticker, fetched_at, ts,
+  SELECT fetch_id, line, line_no, ticker, fetched_at, ts,
     CAST(open_t AS DOUBLE) AS open, CAST(high_t AS DOUBLE) AS high, CAST(low_t AS DOUBLE) AS low,
     CAST(close_t AS DOUBLE) AS close, CAST(volume_t AS DOUBLE) AS volume
   FROM decoded WHERE reject_reason IS NULL
-  ORDER BY fetch_id, line, line_no
 ),
 newest AS (
   SELECT ticker, ts, open, high, low, close, volume FROM (

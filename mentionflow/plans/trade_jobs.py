@@ -35,13 +35,15 @@ def snapshot_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_trade_deltas_into(spark: SparkSession, lines: DataFrame, root: str,
-                              at: dt.datetime | None = None) -> None:
+                              at: dt.datetime | None = None, servers: str | None = None) -> None:
     """Publish the new, well-formed trades of every dump; remember each ticker's latest dump.
 
     The last dump of each ticker is kept under ``<root>/last_dumps`` and acts
     as the previous dump of that ticker's first dump in the next run.
     """
-    state_path = f"{root}/last_dumps"
+    state_path, staged = f"{root}/last_dumps", f"{root}/last_dumps_next"
+    if path_exists(spark, f"{staged}/_SUCCESS"):  # the last run ended while replacing its memory
+        spark.read.parquet(staged).write.mode("overwrite").parquet(state_path)
     cols = ["dump_id", "ticker", "fetched_at", "line_no", "line"]
     current = lines.select(*cols)
     if path_exists(spark, state_path):
@@ -67,13 +69,10 @@ def publish_trade_deltas_into(spark: SparkSession, lines: DataFrame, root: str,
         "dump_id", "ticker", "line", "trade_time", "price", "quantity", *trades.TEXT_FIELDS,
         value.alias("value"),
     )
-    topics.publish(published, TRADES_TOPIC, root)
-    staged = f"{root}/last_dumps_next"
+    topics.publish(published, TRADES_TOPIC, root, servers)
     combined.join(trades.last_dumps(combined), "dump_id", "left_semi").write.mode("overwrite").parquet(staged)
-    try:
-        spark.read.parquet(staged).write.mode("overwrite").parquet(state_path)
-    finally:
-        remove_own_folder(spark, staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(state_path)
+    remove_own_folder(spark, staged)  # only now: until then it is the one whole copy
 
 
 def publish_trade_deltas(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,6 +114,6 @@ def first_occurrences(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
 
-def decoded_bars(lines: DataFrame, period_seconds: int = 60) -> DataFrame:
-    """Accepted bars, one per distinct line text within a response (its first occurrence)."""
-    return first_occurrences(decode_quotes(lines, period_seconds).where(F.col("reject_reason").isNull()))
+def accepted_bars(lines: DataFrame, period_seconds: int = 60) -> DataFrame:
+    """Every well-formed bar.  Lines of equal text can be bars of different sessions."""
+    return decode_quotes(lines, period_seconds).where(F.col("reject_reason").isNull())

@@ -43,7 +43,7 @@ def list_lines(watchlists: DataFrame) -> DataFrame:
     )
     content = lines.where((F.col("text") != F.lit("")) & ~F.col("text").isin(*LAYOUTS))
     return content.join(headers, "list_name", "left").withColumn(
-        "fields", F.from_csv(F.col("text"), CSV_FIELDS)
+        "fields", F.from_csv(F.col("text"), CSV_FIELDS, {"escape": '"'})
     )
 
 

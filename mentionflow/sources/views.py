@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mentionflow.config import run_dir
+
 SERIES_SCHEMA = "ticker STRING, bucket_start TIMESTAMP, frequency BIGINT, sentiment BIGINT"
 BOARD_SCHEMA = SERIES_SCHEMA + ", rank INT"
 BARS_SCHEMA = (
@@ -155,6 +157,10 @@ def upsert_view(
     if not path_exists(spark, path):
         write_view(rows, root, name, partitions)
         return
+    # The batch is needed three times, so it is computed once and stored.
+    staged = run_dir(spark, "upsert")
+    rows.write.parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged)
     touched = [tuple(r) for r in rows.select(*partitions).distinct().collect()]
     if not touched:
         return
@@ -165,6 +171,7 @@ def upsert_view(
     # touched partitions in only when the job commits, after every task has
     # read its part of the stored partitions; a failed job leaves them as they were.
     write_view(merged, root, name, partitions)
+    remove_own_folder(spark, staged)
 
 
 def append_versions(

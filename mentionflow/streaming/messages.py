@@ -1,6 +1,6 @@
 """Raw topic messages as a stream: typed posts, and the time-slotted archive.
 
-Both drop re-deliveries of a (topic, offset) within the arrival watermark.
+Both drop copies of a message, which topic, partition and offset identify.
 The parsed-post stream uses the file sink, which commits each micro-batch
 exactly once through its own log.  The archive writes each micro-batch under
 its batch id with a dynamic partition overwrite, so a batch replayed after a
@@ -9,13 +9,13 @@ failure replaces its own files instead of adding copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mentionflow.functions.timegrain import time_slot
 from mentionflow.sources.posts import PARSED_POST_COLUMNS, POST_TOPIC, parse_post_documents
-from mentionflow.streaming.sources import distinct_arrivals, trigger_kwargs
+from mentionflow.streaming.sources import MESSAGE_KEY, distinct_arrivals, partitioned, trigger_kwargs
 
 ROLL_BYTES = 1 << 20
 PARSED_SCHEMA = (
@@ -33,7 +33,7 @@ def start_post_parsing(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Parse the post topic as messages arrive; bad messages become rejects with a reason."""
-    distinct = distinct_arrivals(messages.where(F.col("topic") == POST_TOPIC), ["topic", "msg_offset"])
+    distinct = distinct_arrivals(partitioned(messages).where(F.col("topic") == POST_TOPIC), MESSAGE_KEY)
     parsed = parse_post_documents(distinct).select(*PARSED_POST_COLUMNS)
     return (
         parsed.writeStream.format("parquet")
@@ -51,28 +51,30 @@ def read_parsed_posts(spark: SparkSession, out: str) -> DataFrame:
 def archive_batch(root: str, slot_minutes: int = 15, roll_bytes: int = ROLL_BYTES):
     """A ``foreachBatch`` function writing messages under topic/slot/chunk folders.
 
-    Within a batch, each (topic, slot) is cut into chunks of about
-    ``roll_bytes`` by a running byte count in offset order, and each chunk is
-    written by one task, so a file rolls once it passes the size.
+    Within a batch, the messages of each (topic, slot) are dealt out to as many
+    chunks as their bytes fill, so files stay near ``roll_bytes`` and a busy slot
+    is written by many tasks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        slotted = batch.select(
-            "topic", "msg_offset", "value", time_slot(F.col("received_at"), slot_minutes).alias("slot")
-        )
-        running = Window.partitionBy("topic", "slot").orderBy("msg_offset").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        before = F.coalesce(F.sum(F.octet_length("value")).over(running), F.lit(0))
-        chunk = F.format_string("%08d-%06d", F.lit(batch_id), F.floor(before / roll_bytes).cast("int"))
-        rows = slotted.withColumn("chunk", chunk)
-        (
-            rows.repartition("topic", "slot", "chunk")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic", "slot", "chunk")
-            .parquet(root)
-        )
+        batch.persist()
+        try:
+            slot = time_slot(F.col("received_at"), slot_minutes).alias("slot")
+            slotted = partitioned(batch).select(*MESSAGE_KEY, "value", slot)
+            chunks = F.greatest(F.ceil(F.sum(F.octet_length("value")) / roll_bytes), F.lit(1))
+            sizes = slotted.groupBy("topic", "slot").agg(chunks.alias("chunks"))
+            dealt = F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.coalesce("chunks", F.lit(1)))
+            chunk = F.format_string("%08d-%06d", F.lit(batch_id), dealt)
+            rows = slotted.join(sizes, ["topic", "slot"]).withColumn("chunk", chunk).drop("chunks")
+            (
+                rows.repartition("topic", "slot", "chunk")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("topic", "slot", "chunk")
+                .parquet(root)
+            )
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -87,7 +89,7 @@ def start_archive(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Copy raw topic messages into time-slotted archive folders, restartable without loss."""
-    distinct = distinct_arrivals(messages, ["topic", "msg_offset"])
+    distinct = distinct_arrivals(partitioned(messages), MESSAGE_KEY)
     return (
         distinct.writeStream.foreachBatch(archive_batch(root, slot_minutes, roll_bytes))
         .option("checkpointLocation", checkpoint)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mentionflow.functions.text import Lexicon, mentions
 from mentionflow.functions.timegrain import bucket_start, check_grain, post_time
 from mentionflow.sources import views
-from mentionflow.streaming.sources import distinct_arrivals, trigger_kwargs
+from mentionflow.streaming.sources import distinct_arrivals, distinct_in_time, trigger_kwargs
 
 GRAIN_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
@@ -30,8 +30,7 @@ GRAIN_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 def stream_mentions(posts: DataFrame, lexicon: Lexicon, lateness: str | None = None) -> DataFrame:
     """Mention rows of a post stream after dropping re-deliveries: ts, ticker, score, received_at.
 
-    Without ``lateness`` the only watermark is on arrival time, for dropping
-    re-deliveries.  With it, the watermark is on event time (a stream has one
+    Without ``lateness`` no post is ever late.  With it, the watermark is on event time (a stream has one
     watermark): copies share their event time, so they are still dropped, and
     posts older than the watermark are dropped as late.
     """
@@ -45,7 +44,7 @@ def stream_mentions(posts: DataFrame, lexicon: Lexicon, lateness: str | None = N
     if lateness is None:
         distinct = distinct_arrivals(timed, ["id"])
     else:
-        distinct = distinct_arrivals(timed, ["id"], arrival="ts", delay=lateness)
+        distinct = distinct_in_time(timed, ["id"], "ts", lateness)
     return distinct.select("ts", F.explode("tickers").alias("ticker"), "score", "received_at")
 
 

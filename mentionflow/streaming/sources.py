@@ -2,9 +2,9 @@
 
 Streams are read with explicit schemas.  A file landing folder works with any
 trigger; a Kafka topic works where the Kafka connector is on the classpath.
-Re-deliveries are equal in every column, arrival time included, so they are
-dropped with ``dropDuplicatesWithinWatermark`` on the arrival time: state for
-a key lives only for the watermark delay, never forever.
+Copies are dropped with ``dropDuplicatesWithinWatermark`` on the time the stream
+sees a row.  A row is never late by that clock, so nothing is lost however far a
+partition lags behind, and a key is remembered for the watermark delay only.
 """
 
 from __future__ import annotations
@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.sources.posts import POST_SCHEMA
+from mentionflow.sources.posts import POST_SCHEMA, parse_post_documents
 
-MESSAGE_SCHEMA = "topic STRING, msg_offset BIGINT, received_at TIMESTAMP, value STRING"
+MESSAGE_SCHEMA = (
+    "topic STRING, topic_partition INT, msg_offset BIGINT, received_at TIMESTAMP, value STRING"
+)
 
-# How long a delivery's key is remembered to drop re-deliveries.
-REDELIVERY_WINDOW = "10 minutes"
+# What identifies a message.  Landed files without a partition column read null there.
+MESSAGE_KEY = ["topic", "topic_partition", "msg_offset"]
+
+# How long after a row was seen its copies are recognised.
+REDELIVERY_WINDOW = "1 day"
 
 
 def file_stream(
@@ -45,7 +50,7 @@ def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str,
                          starting_offsets: str = "earliest") -> DataFrame:
-    """Raw messages of a Kafka topic as (topic, msg_offset, received_at, value)."""
+    """Raw messages of a Kafka topic with the columns of ``MESSAGE_SCHEMA``."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -55,6 +60,7 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str,
     )
     return raw.select(
         "topic",
+        F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("value"),
@@ -62,20 +68,37 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def kafka_post_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Parsed posts from a Kafka topic of post JSON documents."""
-    messages = kafka_message_stream(spark, servers, topic)
-    parsed = F.from_json(F.col("value"), POST_SCHEMA)
-    return messages.select(parsed.alias("p"), "received_at").select(
-        *[F.col(f"p.{c}").alias(c) for c in
-          ["id", "created_at", "text", "lang", "coordinates", "user"]],
-        "received_at",
-    )
+    """Posts from a Kafka topic of post JSON documents (see :func:`posts_of`)."""
+    return posts_of(kafka_message_stream(spark, servers, topic))
+
+
+def posts_of(messages: DataFrame) -> DataFrame:
+    """The posts among raw messages: ``id``, ``created_at``, ``text``, ``lang``, ``received_at``.
+
+    A post without an id is identified by its place in the topic.  Messages that
+    are no posts are left out here; ``start_post_parsing`` stores them with the reason.
+    """
+    posts = parse_post_documents(partitioned(messages)).where(F.col("reject_reason").isNull())
+    place = F.xxhash64(*MESSAGE_KEY)
+    return posts.select(F.coalesce("id", place).alias("id"), "created_at", "text", "lang", "received_at")
+
+
+def partitioned(messages: DataFrame) -> DataFrame:
+    """``messages`` with a ``topic_partition``: 0 where the source has no such column."""
+    if "topic_partition" in messages.columns:
+        return messages
+    return messages.withColumn("topic_partition", F.lit(0))
+
+
+def distinct_arrivals(stream: DataFrame, keys: list[str], delay: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Drop copies of a key that the stream sees within ``delay`` of the first; lose no other row."""
+    seen = stream.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", delay)
+    return seen.dropDuplicatesWithinWatermark(keys).drop("seen_at")
 
 
-def distinct_arrivals(stream: DataFrame, keys: list[str], arrival: str = "received_at",
-                      delay: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop re-deliveries of the same key that arrive within ``delay`` of each other."""
-    return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(keys)
+def distinct_in_time(stream: DataFrame, keys: list[str], time: str, lateness: str) -> DataFrame:
+    """Drop copies, and also rows whose ``time`` is over ``lateness`` behind the newest."""
+    return stream.withWatermark(time, lateness).dropDuplicatesWithinWatermark(keys)
 
 
 def preview(stream: DataFrame, name: str, to_console: bool = False, mode: str = "update"):
