@@ -107,8 +107,9 @@ def with_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     docs = docs.drop("quality_score")
     if model is None:
         return docs.withColumn("quality_score", F.lit(0.5))
-    # The statistics are an own column first, so that each is computed once.
-    placed = docs.withColumn("quality_score", statistics(F.col("text")))
+    # inline() keeps filters on the score from computing the statistics again for each use.
+    found = F.struct(statistics(F.col("text")).alias("quality_score"))
+    placed = docs.select("*", F.inline(F.array(found)))
     x = F.col("quality_score")
     odds = _log_density(x, model.good) - _log_density(x, model.poor)
     return placed.withColumn("quality_score", 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds)))))

@@ -45,8 +45,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     size, runs, places = F.size("words"), F.col("runs"), F.col("places")
-    starts = F.sequence(F.lit(1), size - REPEAT_WORDS + 1)
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, REPEAT_WORDS)))
+    starts = F.sequence(F.lit(0), size - REPEAT_WORDS)
+    # Words are read one by one: slice() would go through the whole text for each run.
+    hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get("hashed", i + k) for k in range(REPEAT_WORDS))))
     by_hash = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
 
     def repeated(place: Column, i: Column) -> Column:
@@ -68,6 +69,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.coalesce(F.aggregate(at, nothing, covered, lambda x: x["total"]), F.lit(0)),
     }
+    found = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
     return (
         docs.select(
             F.struct(*(c for c in docs.columns if c not in names)).alias("row"),
@@ -75,10 +77,13 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         )
         .withColumn("words", F.array_remove(F.split("text", SPACE), ""))
         .withColumn("lines", lines)
+        .withColumn("hashed", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumn("runs", F.when(size >= REPEAT_WORDS, hashes))
         # Few texts repeat a run; only those are sorted.
         .withColumn("places", F.when(F.size(F.array_distinct(runs)) < F.size(runs), by_hash))
-        .select("row.*", *(count.cast("long").alias(name) for name, count in counts.items()))
+        # A filter on a count must not move below this step: it would take the whole
+        # computation with it, once for every use of a column.  It can't pass inline().
+        .select("row.*", F.inline(F.array(found)))
     )
 
 
