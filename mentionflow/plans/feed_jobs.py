@@ -73,6 +73,18 @@ def feed_lines_series(spark: SparkSession, folder: str) -> DataFrame:
     return hourly
 
 
+def feed_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages of all post topics are no usable posts, by reason."""
+    feed = posts.distinct_messages(_table(spark, folder, "feed_lines")).select("value")
+    topic = _table(spark, folder, "topic_messages").select("topic_partition", "msg_offset", "value").distinct()
+    parsed = posts.parse_post_documents(feed.unionByName(topic.select("value")))
+    return (
+        parsed.where(F.col("reject_reason").isNotNull())
+        .groupBy("reject_reason")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def assign_time_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Archive slots of every distinct message for 15-minute, 30-minute and daily rolls."""
     feed = _table(spark, folder, "feed_lines").select("topic", "msg_offset", "received_at").distinct()

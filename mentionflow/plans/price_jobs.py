@@ -47,13 +47,21 @@ def rollup_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
     return prices.rollup_ohlcv(corrected_bars(_lines(spark, folder)))
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that are no bars, with the first reason that applies."""
+    rejects = parsed.where(F.col("reject_reason").isNotNull())
+    return rejects.select("archive_file", "line_no", "line", "reject_reason")
+
+
+def price_bar_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived lines that the batch price job sets aside."""
+    return rejected_lines(bar_source.parse_bars(_lines(spark, folder)))
+
+
 def price_bars_into(spark: SparkSession, lines: DataFrame, root: str) -> None:
     """The batch price job: write rejects and one latest-bar view per grain."""
     parsed = bar_source.parse_bars(lines)
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "archive_file", "line_no", "line", "reject_reason"
-    )
-    rejects.write.mode("overwrite").parquet(f"{root}/bar_rejects")
+    rejected_lines(parsed).write.mode("overwrite").parquet(f"{root}/bar_rejects")
     good = parsed.where(F.col("reject_reason").isNull())
     period_bars_into(spark, prices.latest_statements(good, ["ingest_time"]), root)
 

@@ -67,12 +67,16 @@ def _variant_type(doc: Column, path: str) -> Column:
 def parse_post_documents(messages: DataFrame, value: str = "value") -> DataFrame:
     """Parse raw post documents with an explicit schema; bad ones become rejects.
 
-    Adds ``reject_reason``: ``malformed_json`` (not a JSON object), ``no_text``
+    Adds ``reject_reason``: ``malformed_json`` (not exactly one JSON object), ``no_text``
     (no string ``text``), ``bad_created_at`` (top-level created_at missing or
     unparsable), else null.  Also adds ``has_text`` for callers that only need
     the text check.
     """
-    doc = F.try_parse_json(F.col(value))
+    # Inside brackets a second document or other text after the first is an error;
+    # by itself the parser would stop after the first and pass over it.
+    documents = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    single = F.col(value).rlike(r"\}\s*$") & F.try_variant_get(documents, "$[1]", "variant").isNull()
+    doc = F.when(single, F.try_variant_get(documents, "$[0]", "variant"))
     parsed = messages.withColumn("_doc", doc).withColumn(
         "_is_object", F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     )

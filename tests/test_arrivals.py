@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.config import run_dir
 from mentionflow.functions.text import Lexicon
+from mentionflow.sources.posts import parse_post_documents
 from mentionflow.streaming import messages, polarity, series
 from mentionflow.streaming.sources import MESSAGE_SCHEMA, message_file_stream, post_file_stream, posts_of
 from tests.test_streaming import LEXICON, POSTS, _batch, _posts_df
@@ -70,3 +71,11 @@ def test_a_lexicon_of_any_size_scores_streams_and_batches_alike(spark):
     joined = {r["id"]: r["score"] for r in large.scored(posts, ["id"]).collect()}
     assert per_row == joined == {1: -2 - 1 + 0 + 2 + 2, 2: 0, 3: 0}
     assert small.inline and not large.inline
+
+
+def test_only_a_single_document_is_a_post(spark):
+    post = '{"text": "$AB up", "created_at": "Mon Nov 03 10:00:00 +0000 2025"}'
+    values = [post, f" {post}\n", f"{post} x", f"{post} {post}", f"{post},{post}", f"[{post}]", "", None]
+    frame = spark.createDataFrame(list(enumerate(values)), "n int, value string")
+    reasons = [r["reject_reason"] for r in parse_post_documents(frame).orderBy("n").collect()]
+    assert reasons == [None, None] + ["malformed_json"] * 6
