@@ -85,9 +85,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
     suspects = anchors.join(spread, "anchor").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     windows = _suspect_windows(docs.join(suspects, "doc_id"), window)
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
+    first = (
+        windows.groupBy("window")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select((F.bitwise_not("window")).alias("key"), "first")
+    )
+    # Joined by another form of the hash, both sides are shuffled anew, and Spark can
+    # split a window that thousands of documents share.
     return (
-        windows.join(first, "window")
+        windows.withColumn("key", F.bitwise_not("window"))
+        .join(first, "key")
         .where(F.col("first") < F.col("doc_id"))
         .select("doc_id", "start")
     )
