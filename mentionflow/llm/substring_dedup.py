@@ -60,13 +60,14 @@ def _anchor_places(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _suspect_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Hashes of the windows whose anchor stands at a place in column ``anchors``."""
+    """Hashes of the windows whose anchor stands at one of the ``repeat_places``."""
     schema = extended(docs.select("doc_id"), start="integer", window="long")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row, words in _texts(batches, window):
+        suspects = (batch.filter(batch["repeat_places"].is_valid()) for batch in batches)
+        for batch, row, words in _texts(suspects, window):
             places, _ = _anchors(words, window)
-            starts = np.flatnonzero(np.isin(places, batch["anchors"][int(row)].values.to_numpy()))
+            starts = np.flatnonzero(np.isin(places, batch["repeat_places"][int(row)].values.to_numpy()))
             hashes = run_hashes(words, window)[starts].view(np.int64)
             yield _rows(batch, row, schema.names, starts.astype(np.int32), hashes)
 
@@ -75,19 +76,29 @@ def _suspect_windows(docs: DataFrame, window: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id`` and first word ``start`` of each window that an earlier document has."""
-    docs = docs.select("doc_id", "text")
-    anchors = _anchor_places(docs, window)
+    anchors = _anchor_places(docs.select("doc_id", "text"), window)
     spread = (
         anchors.groupBy("anchor")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where(F.col("first") < F.col("last"))
         .select("anchor")
     )
-    suspects = anchors.join(spread, "anchor").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
-    windows = _suspect_windows(docs.join(suspects, "doc_id"), window)
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
+    places = F.collect_list("at").alias("repeat_places")
+    suspects = anchors.join(spread, "anchor").groupBy("doc_id").agg(places)
+    # An outer join with every column, like the one that cuts the texts, so that Spark
+    # shuffles the texts once for both.
+    windows = _suspect_windows(docs.join(suspects, "doc_id", "left"), window)
+    first = (
+        windows.groupBy("window")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select(F.bitwise_not("window").alias("key"), "first")
+    )
+    # Joined by another form of the hash, both sides are shuffled anew, and Spark can
+    # split a window that thousands of documents share.
     return (
-        windows.join(first, "window")
+        windows.withColumn("key", F.bitwise_not("window"))
+        .join(first, "key")
         .where(F.col("first") < F.col("doc_id"))
         .select("doc_id", "start")
     )
@@ -102,15 +113,15 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     for copies of one document; a row without an id keeps its text and removes
     nothing elsewhere.  Columns of ``docs`` with the new names are replaced.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text", "repeat_starts")
-    found = F.collect_list("start").alias("repeat_starts")
+    docs = docs.drop("n_words", "n_removed", "kept_text", "repeat_places")
+    found = F.collect_list("start").alias("repeat_places")
     repeats = repeated_windows(docs, window).groupBy("doc_id").agg(found)
     names, schema = docs.columns, extended(docs, n_words="long", n_removed="long", kept_text="string")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             rows = []
-            for text, found in zip(batch["text"].to_pylist(), batch["repeat_starts"]):
+            for text, found in zip(batch["text"].to_pylist(), batch["repeat_places"]):
                 words = (text or "").encode().split()
                 removed = 0
                 if found.is_valid:
@@ -121,7 +132,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             arrays = [pa.array(totals), pa.array(removed), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, *arrays], names=schema.names)
 
-    return docs.join(repeats, "doc_id", "left").select(*names, "repeat_starts").mapInArrow(cut, schema)
+    return docs.join(repeats, "doc_id", "left").select(*names, "repeat_places").mapInArrow(cut, schema)
 
 
 def _outside(words: list[bytes], starts: np.ndarray, window: int) -> tuple[list[bytes], int]:
