@@ -179,6 +179,25 @@ def _encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, column: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(tokenizer)
+    for batch in in_slices(batches, column):
+        ids, counts = encoder.encode(batch[column].to_pylist())
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, packed(ids.astype("<u4"), counts, 4), pa.array(counts)],
+            names=[*batch.schema.names, "token_ids", "n_tokens"],
+        )
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer: str, column: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(tokenizer)
+    for batch in in_slices(batches, column):
+        texts = [encoder.decode(np.frombuffer(x or b"", "<u4")) for x in batch[column].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"]
+        )
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, column: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (packed little-endian unsigned 32-bit) and ``n_tokens``.
 
@@ -188,17 +207,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, column: str = "text") -> DataF
     """
     docs = docs.drop("token_ids", "n_tokens")
     schema = extended(docs, token_ids="binary", n_tokens="long")
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
-        for batch in in_slices(batches, column):
-            ids, counts = encoder.encode(batch[column].to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, packed(ids.astype("<u4"), counts, 4), pa.array(counts)],
-                names=schema.names,
-            )
-
-    return docs.mapInArrow(encoded, schema)
+    return docs.mapInArrow(lambda batches: _encoded(batches, tokenizer, column), schema)
 
 
 def decode_ids(tokens: DataFrame, tokenizer: str, column: str = "token_ids") -> DataFrame:
@@ -208,24 +217,27 @@ def decode_ids(tokens: DataFrame, tokenizer: str, column: str = "token_ids") ->
     """
     tokens = tokens.drop("decoded")
     schema = extended(tokens, decoded="string")
+    return tokens.mapInArrow(lambda batches: _decoded(batches, tokenizer, column), schema)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, column: str = "text") -> DataFrame:
+    """``docs`` with the columns of :func:`encode_texts` and :func:`decode_ids`.
+
+    Both steps share a Python worker, so an executor holds half as many encoders.
+    """
+    docs = docs.drop("token_ids", "n_tokens", "decoded")
+    schema = extended(docs, token_ids="binary", n_tokens="long", decoded="string")
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
-        for batch in in_slices(batches, column):
-            texts = [encoder.decode(np.frombuffer(x or b"", "<u4")) for x in batch[column].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], names=schema.names
-            )
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, tokenizer, column), tokenizer, "token_ids")
 
-    return tokens.mapInArrow(decoded, schema)
+    return docs.mapInArrow(both, schema)
 
 
 def round_trip_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, and digests of ids and decoded text, of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    tokenizer = read_tokenizer(TOKENIZER_FILE)
-    tokens = encode_texts(docs, tokenizer).drop("text")
-    return decode_ids(tokens, tokenizer).select(
+    return encode_and_decode(docs, read_tokenizer(TOKENIZER_FILE)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
