@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.testing import assertDataFrameEqual
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -51,6 +52,7 @@ def test_bpe_equals_the_library(docs, nothing):
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
         assert (row["n_tokens"], row["decoded"]) == (len(ids), library.decode(ids, skip_special_tokens=False))
+    assertDataFrameEqual(bpe.encode_and_decode(docs, spec), found)
     assert bpe.encode_texts(nothing, spec).count() == 0
 
 
