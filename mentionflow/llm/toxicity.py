@@ -7,12 +7,14 @@ that one resembles toxic text, and the bytes saved say how much.
 Toxic documents consist of ordinary words but for a few, so their dictionary is
 trained on word beginnings that follow many different words in toxic documents and
 few in others.  Counting what precedes them, not how often they occur, keeps
-passages out that were copied between toxic documents.
+passages out that were copied between toxic documents.  How many that must be
+follows from chance, so few toxic documents, or few of a language, are enough.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -24,15 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.batches import extended, in_slices
-from mentionflow.llm.training_rows import bounded_sample, fold
+from mentionflow.llm.training_rows import balanced_sample, fold
 
-TRAINING_ROWS = 6_000
+TOXIC_ROWS = 1_000
+ORDINARY_ROWS = 5_000
 THRESHOLD = 0.7
 WINDOW_WORDS = 12
 LEVEL = 9
 ORDINARY_BYTES = 8_000
-BEGINNINGS = (4, 5, 6, 7)
-LEAST_CONTEXTS = 15
+BEGINNINGS = (3, 4, 5, 6, 7)
 #: How many times more contexts a beginning has in toxic text than elsewhere.
 LEAST_RATIO = 8
 
@@ -92,13 +94,27 @@ def _contexts(texts: Iterable[str], wanted: set[str] | None = None) -> tuple[dic
     return {beginning: len(words) for beginning, words in before.items()}, total
 
 
+def _surprise(toxic: int, other: int, share: float) -> float:
+    """How unlikely (negative logarithm) so many contexts are toxic, if ``share`` of all words are."""
+    found = toxic / (toxic + other)
+    rest = other * math.log((1 - found) / (1 - share)) if other else 0
+    return toxic * math.log(found / share) + rest
+
+
 def _typical_beginnings(texts: list[tuple[str, int]]) -> Counter:
     """Beginnings of words that are typical of toxic texts, with their contexts."""
     found, toxic_words = _contexts(text for text, toxic in texts if toxic)
-    contexts = {b: n for b, n in found.items() if n >= LEAST_CONTEXTS}
-    usual, other_words = _contexts((text for text, toxic in texts if not toxic), set(contexts))
-    scale = LEAST_RATIO * toxic_words / other_words
-    typical = {b: n for b, n in contexts.items() if n > scale * (usual.get(b, 0) + 1)}
+    share = toxic_words / (toxic_words + 1 + sum(len(text.split()) for text, toxic in texts if not toxic))
+    # So unlikely that chance brings less than one of all beginnings that far.
+    unlikely = math.log(len(found) + 1)
+    contexts = {b: n for b, n in found.items() if _surprise(n, 0, share) > unlikely}
+    usual, _ = _contexts((text for text, toxic in texts if not toxic), set(contexts))
+    scale = LEAST_RATIO * share / (1 - share)
+    typical = {
+        b: n
+        for b, n in contexts.items()
+        if n > scale * usual.get(b, 0) and _surprise(n, usual.get(b, 0), share) > unlikely
+    }
     # Of beginnings that continue each other, the longest that still has half the contexts.
     return Counter(
         {
@@ -121,19 +137,26 @@ def _dictionary(words: Counter, size: int) -> bytes:
     return content
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton's method with a small penalty."""
+def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve, by Newton's method with a small penalty.
+
+    ``counts`` says how much each point counts.
+    """
     design, weights = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        gradient = design.T @ (p - y) + 0.1 * weights
-        curvature = (design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
+        gradient = design.T @ (counts * (p - y)) + 0.1 * weights
+        curvature = (design * (counts * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
         weights -= np.linalg.solve(curvature, gradient)
     return float(weights[0]), float(weights[1])
 
 
-def fit(texts: Iterable[tuple[str | None, int]]) -> ToxicityModel:
-    """A model from texts with their label (1: toxic); without any, all scores are 0.5."""
+def fit(texts: Iterable[tuple[str | None, int]], stands_for: Iterable[float] | None = None) -> ToxicityModel:
+    """A model from texts with their label (1: toxic); without any, all scores are 0.5.
+
+    ``stands_for`` says how many texts each of a sample stands for; by default all
+    stand for as many.
+    """
     texts = [(text or "", int(toxic)) for text, toxic in texts]
     usual: Counter = Counter()
     for text, toxic in texts:
@@ -145,14 +168,20 @@ def fit(texts: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     if not texts:
         return model._replace(slope=0.0)
     saved = np.array([bytes_saved(text, model) for text, _ in texts])
-    slope, offset = _logistic(saved, np.array([toxic for _, toxic in texts], dtype=float))
+    counts = np.ones(len(texts)) if stands_for is None else np.array([*stands_for], dtype=float)
+    labels = np.array([toxic for _, toxic in texts], dtype=float)
+    slope, offset = _logistic(saved, labels, counts / counts.mean())
     return model._replace(slope=slope, offset=offset)
 
 
-def fit_on(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """A model from at most ``rows`` rows of ``doc_id``, ``text``, ``toxic``."""
-    known = labelled.where("toxic is not null and text is not null")
-    return fit((row.text, row.toxic) for row in bounded_sample(known, rows).select("text", "toxic").collect())
+def fit_on(sample: DataFrame) -> ToxicityModel:
+    """A model from the rows of :func:`labelled_documents`."""
+    rows = sample.where("text is not null").select("text", "toxic", "lang", "group_rows").collect()
+    taken = Counter((row.toxic, row.lang) for row in rows)
+    return fit(
+        [(row.text, row.toxic) for row in rows],
+        [row.group_rows / taken[row.toxic, row.lang] for row in rows],
+    )
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -174,11 +203,18 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that may be learned from: two thirds of those with a label."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    chosen = bounded_sample(labels.where(fold(3) != 1), TRAINING_ROWS)
-    return docs.join(chosen, "doc_id")
+    """A sample of the documents that may be learned from: two thirds of those with a label.
+
+    Toxic and ordinary documents are drawn apart, and every language alike, so
+    a rare language isn't crowded out however large the table is.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(fold(3) != 1)
+    known = labels.join(docs.select("doc_id", "lang"), "doc_id")
+    known = known.groupBy("doc_id", "toxic").agg(F.min("lang").alias("lang"))
+    toxic = balanced_sample(known.where("toxic = 1"), TOXIC_ROWS, "lang")
+    chosen = toxic.union(balanced_sample(known.where("toxic = 0"), ORDINARY_ROWS, "lang"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.llm import language, quality_model, toxicity, url_filter
+from mentionflow.llm.training_rows import balanced_sample
 
 # Made-up texts for rows without usable content.
 ODD = [(1, None), (2, ""), (3, " \n "), (4, "1234 !!"), (5, "é" * 5000), (5, "é" * 5000)]
@@ -36,6 +39,23 @@ def test_toxicity_of_odd_rows(odd):
     assert toxicity.with_toxicity(odd.where("false"), model).count() == 0
 
 
+def test_few_toxic_texts_are_enough():
+    # Made-up texts: eight toxic ones share one word, which has eight contexts.
+    toxic = [(f"the {w}ing scumbag has {w}ed all day", 1) for w in "walk talk play jump cook paint sail row".split()]
+    plain = [(f"the {a}{b} boat has {b}{a} all day", 0) for a in "klmnprst" for b in "aeiou"]
+    model = toxicity.fit(toxic + plain)
+    assert toxicity.bytes_saved("you scumbag the boat has all day", model) > 0
+    assert toxicity.bytes_saved("you also the boat has all day", model) == 0
+
+
+def test_rare_languages_are_in_the_sample(spark):
+    langs = F.when(F.col("id") < 5, "rare").when(F.col("id") < 10, None).otherwise("common")
+    table = spark.range(5000).select(F.col("id").alias("doc_id"), langs.alias("lang"))
+    rows = balanced_sample(table, 100, "lang").collect()
+    assert Counter(r["lang"] for r in rows) == {"rare": 5, None: 5, "common": 90}
+    assert {(r["lang"], r["group_rows"]) for r in rows} == {("rare", 5), (None, 5), ("common", 4990)}
+
+
 def test_languages_are_told_apart(spark, sf_medium):
     rows = _held_out(language.languages(spark, sf_medium), spark, sf_medium, "documents", "lang")
     assert rows.where("lang_pred = label").count() >= 0.97 * rows.count()
