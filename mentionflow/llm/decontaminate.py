@@ -156,9 +156,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` less those that contain text of ``items`` (see :func:`contamination`)."""
-    found = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("hit"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["hit"]), "left_anti")
+    """``docs`` less the rows that contain text of ``items`` (see :func:`contamination`).
+
+    Each row is judged by its own text, also if it has no id or shares it with others.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = contamination(docs.select(row.alias("doc_id"), "text"), items)
+    hit = found.where("contaminated").select(F.col("doc_id").alias("hit"))
+    return docs.join(hit, row == F.col("hit"), "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,14 @@ def test_benchmark_words(spark, docs, nothing):
     assert decontaminate.contamination(docs, table.where("false")).where("contaminated").count() == 0
 
 
+def test_only_rows_with_benchmark_text_go(spark):
+    rows = [(None, f"a {PASSAGE}"), (None, "clean"), (None, None), (7, PASSAGE), (7, "clean too"), (8, LINE), (8, LINE)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id int, text string")
+    left = decontaminate.without_benchmarks(docs, items)
+    assertDataFrameEqual(left, docs.where("text is null or text not like '%word1 %'"))
+
+
 def test_proximity_ignores_word_order(spark):
     docs = spark.createDataFrame([(1, "x gamma alpha y beta z"), (2, "alpha beta")], "doc_id int, text string")
     items = spark.createDataFrame([("i", "alpha beta gamma")], "item_id string, text string")
