@@ -123,7 +123,9 @@ def proximity_matches(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def contamination(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, count_near: bool = False
+) -> DataFrame:
     """For each ``doc_id`` how much of the document is text of ``items``.
 
     ``n_words``; ``n_hit``, the words inside an occurrence of a run of ``window``
@@ -131,6 +133,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     sorted strings; ``contaminated``, whether there is any.  Null and empty texts
     have no words; without items nothing is hit.  Rows that share a doc_id are
     judged as one document.
+
+    With ``count_near`` there is also ``n_near_items``: the items of which all words
+    of such a run stand close together, in any order.  They don't contaminate.
     """
     folder = run_dir(docs.sparkSession, "positional-index")
     with_rarest_term(docs, phrases_of(items, window)).write.parquet(f"{folder}/phrases")
@@ -141,15 +146,20 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.col("end") - F.greatest("start", F.coalesce("before", F.lit(0)))
     found = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
+    matches, near_items = phrase_matches(postings, phrases).unionByName(ends, allowMissingColumns=True), []
+    if count_near:
+        near = proximity_matches(postings, phrases).select("doc_id", F.col("item_id").alias("near_id")).distinct()
+        matches = matches.unionByName(near, allowMissingColumns=True)
+        near_items = [F.size(F.collect_set("near_id")).cast("long").alias("n_near_items")]
     return (
-        phrase_matches(postings, phrases)
-        .unionByName(ends, allowMissingColumns=True)
+        matches
         .withColumn("before", before)
         .groupBy("doc_id")
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
             F.coalesce(F.sum(F.greatest(new, F.lit(0))), F.lit(0)).alias("n_hit"),
             found.alias("item_ids"),
+            *near_items,
         )
         .withColumn("contaminated", F.col("n_hit") > 0)
     )
@@ -169,9 +179,9 @@ def without_benchmarks(docs: DataFrame, items: DataFrame) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in a benchmark item, and the items' digest."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), count_near=True)
     items = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        items.alias("items_sha256"), "contaminated",
+        items.alias("items_sha256"), "contaminated", "n_near_items",
     )

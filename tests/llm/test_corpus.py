@@ -122,6 +122,17 @@ def test_proximity_ignores_word_order(spark):
     assert decontaminate.phrase_matches(postings, phrases).count() == 0
 
 
+def test_items_in_another_order_are_counted_apart(spark, tmp_path):
+    mixed = " ".join(reversed(PASSAGE.split()[:10]))
+    docs = spark.createDataFrame([(1, mixed), (2, PASSAGE), (3, LINE), (4, None)], "doc_id int, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items = spark.createDataFrame([(1, PASSAGE), (2, "unrelated words")], "item_id int, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = decontaminate.benchmark_overlap(spark, str(tmp_path)).orderBy("doc_id")
+    rows = [(r["n_words"], r["n_hit"], r["n_items"], r["n_near_items"], r["contaminated"]) for r in found.collect()]
+    assert rows == [(10, 0, 0, 1, False), (60, 60, 1, 1, True), (12, 0, 0, 0, False), (0, 0, 0, 0, False)]
+
+
 def test_quality_statistics(docs, nothing):
     for row in quality_rules.judged(docs).collect():
         text = TEXTS[row["doc_id"]] or ""
