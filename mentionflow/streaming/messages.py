@@ -62,10 +62,12 @@ def archive_batch(root: str, slot_minutes: int = 15, roll_bytes: int = ROLL_BYTE
             slot = time_slot(F.col("received_at"), slot_minutes).alias("slot")
             slotted = partitioned(batch).select(*MESSAGE_KEY, "value", slot)
             chunks = F.greatest(F.ceil(F.sum(F.octet_length("value")) / roll_bytes), F.lit(1))
-            sizes = slotted.groupBy("topic", "slot").agg(chunks.alias("chunks"))
-            dealt = F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.coalesce("chunks", F.lit(1)))
+            group = F.struct("topic", "slot").alias("group")  # equal for nulls too
+            sizes = slotted.groupBy(group).agg(chunks.alias("chunks"))
+            dealt = F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.col("chunks"))
             chunk = F.format_string("%08d-%06d", F.lit(batch_id), dealt)
-            rows = slotted.join(sizes, ["topic", "slot"]).withColumn("chunk", chunk).drop("chunks")
+            sized = slotted.select("*", group).join(sizes, "group")
+            rows = sized.withColumn("chunk", chunk).drop("group", "chunks")
             (
                 rows.repartition("topic", "slot", "chunk")
                 .write.mode("overwrite")

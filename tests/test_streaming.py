@@ -221,6 +221,16 @@ def test_archive_replay_replaces_its_own_files(spark):
     assert message_streams.read_archive(spark, f"{root}/archive").count() == 5
 
 
+def test_archive_keeps_messages_without_topic_or_time(spark):
+    root = run_dir(spark, "archive-nulls")
+    rows = [("t", 1, "2025-11-01 10:00:00", "a"), ("t", 2, None, "b"), (None, 3, "2025-11-01 10:00:00", "c"), (None, 4, None, None)]
+    batch = spark.createDataFrame(rows, "topic string, msg_offset bigint, received_at string, value string")
+    message_streams.archive_batch(f"{root}/archive")(batch.withColumn("received_at", F.to_timestamp("received_at")), 1)
+    stored = {tuple(r) for r in message_streams.read_archive(spark, f"{root}/archive").collect()}
+    slot = "20251101100000"
+    assert stored == {("t", slot, 1, "a"), ("t", None, 2, "b"), (None, slot, 3, "c"), (None, None, 4, None)}
+
+
 @pytest.mark.parametrize("compact_every", [0, 2])
 def test_merge_on_read_series_equals_batch(spark, compact_every):
     root = run_dir(spark, "mor-test")
