@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -30,7 +30,7 @@ def in_slices(
                 yield batch.slice(start, end - start)
 
 
-def extended(frame: DataFrame, **types: str) -> StructType:
+def extended(frame: DataFrame, **types: str | DataType) -> StructType:
     """The schema of ``frame`` with more columns at its end."""
     schema = StructType(list(frame.schema))
     for name, kind in types.items():
