@@ -22,6 +22,10 @@ from mentionflow.config import run_dir
 PLACES = 64
 #: Words of which the draws are sent to every task: 800 bytes each.
 COMMON_WORDS = 20_000
+#: What tells documents apart: the id and a hash of the text.
+KEY = ["id", "mark"]
+#: Stands for a missing id; the lowest number there is.
+NO_ID = -(1 << 63)
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
@@ -94,60 +98,59 @@ def as_text(places: Column) -> Column:
 
 
 def followers(keys: DataFrame, folder: str) -> DataFrame:
-    """``keys`` with ``next``, the ``key`` that follows in descending order; the first follows the last.
+    """``keys`` with ``next``, the ``KEY`` that follows in descending order; the first follows the last.
 
     Keys are dealt out by ranges.  Each range is ordered by itself, and its last key
     is followed by the first one of the next range.
     """
-    ranges = keys.repartitionByRange(F.desc("key")).withColumn("range", F.spark_partition_id())
+    order = [F.desc(name) for name in KEY]
+    ranges = keys.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranges.write.parquet(folder)
     ranges = keys.sparkSession.read.parquet(folder)
-    heads = ranges.groupBy("range").agg(F.max("key").alias("head"))
+    heads = ranges.groupBy("range").agg(F.max(F.struct(*KEY)).alias("head"))
     # One row for each range.
     after = F.lead("head").over(Window.orderBy("range"))
     heads = heads.select("range", F.coalesce(after, F.max("head").over(Window.partitionBy())).alias("head"))
-    following = F.lead("key").over(Window.partitionBy("range").orderBy(F.desc("key")))
-    return ranges.withColumn("next", following).join(heads, "range").withColumn(
-        "next", F.coalesce("next", "head")
-    ).drop("range", "head")
+    following = F.lead(F.struct(*KEY)).over(Window.partitionBy("range").orderBy(*order))
+    followed = ranges.withColumn("next", following).join(heads, "range")
+    return followed.withColumn("next", F.coalesce("next", "head")).drop("range", "head")
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprints of documents and of their edited texts, and how alike they are.
 
     In an edited text, the second half is replaced by as much of the next document's
-    beginning, in the order of descending ids.
+    beginning, in the order of descending ids.  Documents without an id come last.
     """
-    folder = run_dir(docs.sparkSession, "fingerprints")
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "fingerprints")
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select(F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("key"), text.alias("text"))
-    links = followers(docs.select("key", F.length("text").alias("n_chars")).distinct(), f"{folder}/order")
-    texts = docs.dropDuplicates(["key"])
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
+    links = followers(docs.select(*KEY, F.length("text").alias("n_chars")).distinct(), f"{folder}/order")
+    # All that follows stays distributed by the key; only the beginnings are sent to another document.
+    texts = docs.dropDuplicates(KEY)
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    begun = links.withColumnsRenamed({"key": "owner", "next": "key"}).join(texts, "key")
-    begun = begun.select(
-        F.col("owner").alias("key"), F.col("key").alias("next"), "n_chars",
-        F.substring("text", F.lit(1), half).alias("beginning"),
+    owners = links.select(F.struct(*KEY).alias("owner"), "n_chars", "next.*")
+    begun = owners.join(texts, KEY).select(
+        "owner.*", "n_chars", F.substring("text", F.lit(1), half).alias("beginning")
     )
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), "beginning")
-    both = texts.join(begun, "key").withColumn("edited", edited)
+    both = texts.join(begun, KEY).withColumn("edited", edited)
     versions = F.array(
         *(F.struct(F.lit(name == "edited").alias("is_edited"), F.col(name).alias("text")) for name in ("text", "edited"))
     )
-    found = fingerprints(both.select("key", F.inline(versions)), common_words(docs), "key", "is_edited")
-    found = found.groupBy("key").agg(
-        F.any_value(F.when(~F.col("is_edited"), F.col("places")), ignoreNulls=True).alias("places"),
-        F.any_value(F.when(F.col("is_edited"), F.col("places")), ignoreNulls=True).alias("edited_places"),
-    )
-    none = F.array().cast("array<int>")
-    both.select("key", "next", "n_chars", F.sha2("edited", 256).alias("edited_sha256")).join(found, "key", "left").select(
-        "key", "next", "n_chars", "edited_sha256",
-        F.coalesce("places", none).alias("places"), F.coalesce("edited_places", none).alias("edited_places"),
-    ).write.parquet(f"{folder}/found")
-    found = docs.sparkSession.read.parquet(f"{folder}/found")
-    following = found.select(F.col("key").alias("next"), F.col("places").alias("next_places"))
-    return found.join(following, "next").select(
-        "key.doc_id",
+    found = fingerprints(both.select(*KEY, F.inline(versions)), common_words(docs), *KEY, "is_edited")
+    places = {
+        name: F.any_value(F.when(F.col("is_edited") == is_edited, F.col("places")), ignoreNulls=True).alias(name)
+        for name, is_edited in (("places", False), ("edited_places", True))
+    }
+    found = found.groupBy(*KEY).agg(*places.values())
+    digests = both.select(*KEY, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    filled = {name: F.coalesce(name, F.array().cast("array<int>")) for name in places}
+    digests.join(found, KEY, "left").withColumns(filled).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    following = found.select(F.struct(*KEY).alias("next"), F.col("places").alias("next_places"))
+    return found.join(links.select(*KEY, "next"), KEY).join(following, "next").select(
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         F.col("n_chars").cast("long").alias("n_chars"),
         "edited_sha256",
         as_text(F.col("places")).alias("fingerprint"),
