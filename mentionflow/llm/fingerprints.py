@@ -21,7 +21,7 @@ from mentionflow.config import run_dir
 
 PLACES = 64
 #: Words of which the draws are sent to every task: 800 bytes each.
-COMMON_WORDS = 20_000
+COMMON_WORDS = 40_000
 #: What tells documents apart: the id and a hash of the text.
 KEY = ["id", "mark"]
 #: Stands for a missing id; the lowest number there is.
@@ -35,23 +35,24 @@ def _uniform(bits: Column, skipped: int) -> Column:
 
 
 def _draws(word: Column, place: int) -> dict[str, Column]:
-    """What a word draws for a place: a step and a size, both gamma-distributed, and a shift."""
+    """What a word draws for a place: a gamma-distributed step, a shift, and the height for weight 1.
+
+    The height is a logarithm and comes from a second gamma-distributed number.
+    """
     first, second = (F.xxhash64(word, F.lit(2 * place + i)) for i in (0, 1))
-    drawn = {
-        "step": -F.ln(_uniform(first, 0) * _uniform(first, 25)),
-        "size": F.ln(-F.ln(_uniform(second, 0) * _uniform(second, 25))),  # its logarithm
-        "shift": F.shiftrightunsigned(first, 50) / float(1 << 14),
-    }
-    return {name: number.cast("float") for name, number in drawn.items()}
+    step = -F.ln(_uniform(first, 0) * _uniform(first, 25))
+    shift = F.shiftrightunsigned(first, 50) / float(1 << 14)
+    height = F.ln(-F.ln(_uniform(second, 0) * _uniform(second, 25))) - step * (1 - shift)
+    return {"step": step.cast("float"), "shift": shift.cast("float"), "height": height.cast("float")}
 
 
 def _height(drawn: dict[str, Column], weight: Column) -> Column:
-    """The logarithm of the height at which a word is drawn; the lowest word wins.
+    """The height at which a word of that weight (a logarithm) is drawn; the lowest word wins.
 
-    ``weight`` is a logarithm too.  Heights stay the same over a step of weights.
+    It falls in steps, so that nearly equal weights mostly have equal heights.
     """
-    steps = F.floor(weight / drawn["step"] + drawn["shift"])
-    return drawn["size"] - drawn["step"] * (steps - drawn["shift"] + 1)
+    fallen = drawn["step"] * F.floor(weight / drawn["step"] + drawn["shift"])
+    return F.when(weight == 0, drawn["height"]).otherwise(drawn["height"] - fallen)
 
 
 def _words(texts: DataFrame, *key: str) -> DataFrame:
@@ -78,9 +79,9 @@ def fingerprints(texts: DataFrame, common: DataFrame, *key: str) -> DataFrame:
     weighted = weighted.join(F.broadcast(common), "word", "left")
 
     def height(place: int) -> Column:
-        known = {name: F.get(name, F.lit(place)) for name in ("step", "size", "shift")}
+        known = {name: F.get(name, F.lit(place)) for name in ("step", "shift", "height")}
         anew = _height(_draws(F.col("word"), place), F.col("weight"))
-        return F.when(F.col("size").isNotNull(), _height(known, F.col("weight"))).otherwise(anew)
+        return F.when(F.col("height").isNotNull(), _height(known, F.col("weight"))).otherwise(anew)
 
     lowest = (F.hash(F.min(height(place))) for place in range(PLACES))
     return weighted.groupBy(*key).agg(F.array(*(F.pmod(low, F.lit(1 << 16)) for low in lowest)).alias("places"))
