@@ -26,6 +26,8 @@ COMMON_WORDS = 20_000
 KEY = ["id", "mark"]
 #: Stands for a missing id; the lowest number there is.
 NO_ID = -(1 << 63)
+#: What a word draws for each place.
+DRAWN = ("step", "shift", "height")
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
@@ -34,16 +36,16 @@ def _uniform(bits: Column, skipped: int) -> Column:
     return (F.shiftrightunsigned(bits, skipped).bitwiseAND((1 << 25) - 1) + 0.5) / float(1 << 25)
 
 
-def _draws(word: Column, place: int) -> dict[str, Column]:
+def _draws(word: Column, place: Column) -> dict[str, Column]:
     """What a word draws for a place: a gamma-distributed step, a shift, and the height for weight 1.
 
     The height is a logarithm and comes from a second gamma-distributed number.
     """
-    first, second = (F.xxhash64(word, F.lit(2 * place + i)) for i in (0, 1))
+    first, second = (F.xxhash64(word, 2 * place + i) for i in (0, 1))
     step = -F.ln(_uniform(first, 0) * _uniform(first, 25))
     shift = F.shiftrightunsigned(first, 50) / float(1 << 14)
     height = F.ln(-F.ln(_uniform(second, 0) * _uniform(second, 25))) - step * (1 - shift)
-    return {"step": step.cast("float"), "shift": shift.cast("float"), "height": height.cast("float")}
+    return {name: number.cast("float") for name, number in zip(DRAWN, (step, shift, height))}
 
 
 def _height(drawn: dict[str, Column], weight: Column) -> Column:
@@ -64,8 +66,11 @@ def _words(texts: DataFrame, *key: str) -> DataFrame:
 def common_words(texts: DataFrame) -> DataFrame:
     """The most frequent words with all that they draw, so that it isn't computed for each text again."""
     common = _words(texts).groupBy("word").count().orderBy(F.desc("count")).limit(COMMON_WORDS)
-    drawn = [_draws(F.col("word"), place) for place in range(PLACES)]
-    return common.select("word", *(F.array(*(d[name] for d in drawn)).alias(name) for name in drawn[0]))
+    drawn = F.transform(
+        F.sequence(F.lit(0), F.lit(PLACES - 1)),
+        lambda place: F.struct(*(number.alias(name) for name, number in _draws(F.col("word"), place).items())),
+    )
+    return common.withColumn("drawn", drawn).select("word", *(f"drawn.{name}" for name in DRAWN))
 
 
 def fingerprints(texts: DataFrame, common: DataFrame, *key: str) -> DataFrame:
@@ -79,8 +84,8 @@ def fingerprints(texts: DataFrame, common: DataFrame, *key: str) -> DataFrame:
     weighted = weighted.join(F.broadcast(common), "word", "left")
 
     def height(place: int) -> Column:
-        known = {name: F.get(name, F.lit(place)) for name in ("step", "shift", "height")}
-        anew = _height(_draws(F.col("word"), place), F.col("weight"))
+        known = {name: F.get(name, F.lit(place)) for name in DRAWN}
+        anew = _height(_draws(F.col("word"), F.lit(place)), F.col("weight"))
         return F.when(F.col("height").isNotNull(), _height(known, F.col("weight"))).otherwise(anew)
 
     lowest = (F.hash(F.min(height(place))) for place in range(PLACES))

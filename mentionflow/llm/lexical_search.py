@@ -38,7 +38,6 @@ OPENED = 64
 #: How far a document's length lowers its impacts, in percent.
 LENGTH_PERCENT = 90
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLDED = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _BITS = np.array([bin(mask).count("1") for mask in range(16)], dtype=np.int64)
 
@@ -146,9 +145,14 @@ def build_index(docs: DataFrame) -> Index:
     """Indexes ``text`` by ``doc_id``; the blocks are written to the shared folder."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "search-index")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    count = F.regexp_count("text", F.lit(TERM)).cast("long").alias("n")
-    total = docs.select(count).where("n > 0").agg(F.count("*").alias("docs"), F.sum("n").alias("terms")).first()
-    n_docs, n_terms = total.docs, total.terms or 0
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.array([len(terms_of(text.as_py())) for text in batch["text"]], dtype=np.int64)
+            yield pa.RecordBatch.from_pydict({"docs": [np.count_nonzero(counts)], "terms": [counts.sum()]})
+
+    counted = docs.select("text").mapInArrow(lengths, "docs long, terms long")
+    n_docs, n_terms = (number or 0 for number in counted.agg(F.sum("docs"), F.sum("terms")).first())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", BLOCK_BYTES):
