@@ -59,10 +59,19 @@ def statistics(text: Column) -> Column:
     )
 
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``statistics`` in place of ``text``."""
+    # inline() keeps what follows from computing them again for each use.
+    found = F.struct(statistics(F.col("text")).alias("statistics"))
+    return docs.select("*", F.inline(F.array(found))).drop("text")
+
+
 def fit(labelled: DataFrame) -> QualityModel | None:
-    """A model from rows of ``text`` and ``quality`` (1: good); None unless both occur."""
-    rows = labelled.where("quality in (0, 1)").select("quality", statistics(F.col("text")).alias("x"))
-    rows = rows.select("quality", F.array_append("x", 1.0).alias("x"))
+    """A model from rows of ``statistics`` and ``quality`` (1: good); None unless both occur.
+
+    Repeated rows count repeatedly.
+    """
+    rows = labelled.where("quality in (0, 1)").select("quality", F.array_append("statistics", 1.0).alias("x"))
     size = N_STATISTICS + 1
     products = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(i + 1)]
     sums = {row.quality: row.sums for row in rows.groupBy("quality").agg(F.array(*products).alias("sums")).collect()}
@@ -119,7 +128,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score and verdict of every document, and whether its label was held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = fit(docs.join(labels.where(fold(4) != 2), "doc_id"))
+    # Joined by their few numbers, as whole texts would have to be moved.
+    model = fit(with_statistics(docs.where(fold(4) != 2)).join(labels.where(fold(4) != 2), "doc_id"))
     return with_quality(docs, model).select(
         "doc_id",
         (fold(4) == 2).alias("held_out"),

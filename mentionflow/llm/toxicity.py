@@ -31,6 +31,8 @@ from mentionflow.llm.training_rows import balanced_sample, fold
 TOXIC_ROWS = 1_000
 ORDINARY_ROWS = 5_000
 THRESHOLD = 0.7
+#: The share of ordinary texts that reaches the threshold, as far as those learned from tell.
+REJECTED_SHARE = 0.05
 WINDOW_WORDS = 12
 LEVEL = 9
 ORDINARY_BYTES = 8_000
@@ -40,7 +42,10 @@ LEAST_RATIO = 8
 
 
 class ToxicityModel(NamedTuple):
-    """Two dictionaries, and the logistic curve from bytes saved to a score."""
+    """Two dictionaries, and the logistic curve from bytes saved to a score.
+
+    Its slope comes from the labels.  Its place is set by how many ordinary texts may be rejected.
+    """
 
     ordinary: bytes
     toxic: bytes
@@ -151,6 +156,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float,
     return float(weights[0]), float(weights[1])
 
 
+def _share_above(values: np.ndarray, counts: np.ndarray, share: float) -> float:
+    """The least value that at most this share of all, as counted, exceeds."""
+    order = np.argsort(values)
+    reached = np.cumsum(counts[order]) >= (1 - share) * counts.sum() * (1 - 1e-12)
+    return float(values[order][np.argmax(reached)])
+
+
 def fit(texts: Iterable[tuple[str | None, int]], stands_for: Iterable[float] | None = None) -> ToxicityModel:
     """A model from texts with their label (1: toxic); without any, all scores are 0.5.
 
@@ -171,6 +183,10 @@ def fit(texts: Iterable[tuple[str | None, int]], stands_for: Iterable[float] | N
     counts = np.ones(len(texts)) if stands_for is None else np.array([*stands_for], dtype=float)
     labels = np.array([toxic for _, toxic in texts], dtype=float)
     slope, offset = _logistic(saved, labels, counts / counts.mean())
+    if slope > 0 and not labels.all():
+        # Toxic texts are rare, so few would reach the threshold by their probability alone.
+        cut = _share_above(saved[labels == 0], counts[labels == 0], REJECTED_SHARE)
+        offset = math.log(THRESHOLD / (1 - THRESHOLD)) - slope * (cut + 1e-6)
     return model._replace(slope=slope, offset=offset)
 
 

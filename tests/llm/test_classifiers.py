@@ -81,10 +81,11 @@ def test_good_texts_are_told_from_poor_ones(spark, sf_medium):
 
 
 def test_quality_of_odd_rows(spark, odd, sf_small):
-    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
+    docs = quality_model.with_statistics(spark.read.parquet(f"{sf_small}/documents.parquet"))
     model = quality_model.fit(docs.join(spark.read.parquet(f"{sf_small}/labels.parquet"), "doc_id"))
     assert all(0 <= r["quality_score"] <= 1 for r in quality_model.with_quality(odd, model).collect())
-    assert quality_model.fit(odd.withColumn("quality", F.lit(1))) is None
+    assert quality_model.fit(quality_model.with_statistics(odd).withColumn("quality", F.lit(1))) is None
+    assert quality_model.with_quality(odd.where("false"), model).count() == 0
 
 
 @pytest.mark.parametrize(
