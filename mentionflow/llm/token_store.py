@@ -16,6 +16,7 @@ that both Spark and pyarrow open (a shared mount, HDFS with libhdfs, S3, GCS).
 from __future__ import annotations
 
 import functools
+import itertools
 import io
 import re
 from collections.abc import Iterator
@@ -66,7 +67,7 @@ class SpacedEncoder(WordEncoder):
             part = words[at : at + WORDS_PER_CALL]
             found += [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int64, counts.sum()), counts
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts.sum()), counts
 
 
 @functools.lru_cache(maxsize=2)

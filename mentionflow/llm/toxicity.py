@@ -32,7 +32,7 @@ TOXIC_ROWS = 1_000
 ORDINARY_ROWS = 5_000
 THRESHOLD = 0.7
 #: The share of ordinary texts that reaches the threshold, as far as those learned from tell.
-REJECTED_SHARE = 0.05
+REJECTED_SHARE = 0.02
 WINDOW_WORDS = 12
 LEVEL = 9
 ORDINARY_BYTES = 8_000

@@ -119,8 +119,8 @@ def squared_singular_values(diagonal: np.ndarray, upper: np.ndarray) -> np.ndarr
     return np.sort(found)[::-1]
 
 
-def _twisted(diagonal: np.ndarray, upper: np.ndarray, value: float) -> Iterator[np.ndarray]:
-    """Unit vectors for a squared singular value, the most accurate first.
+def _twisted(diagonal: np.ndarray, upper: np.ndarray, value: float) -> np.ndarray:
+    """The right vector for a squared singular value.
 
     The matrix less the value is factored from the top and from the bottom.  Where both
     meet with the smallest remainder, the vector starts.
@@ -139,38 +139,39 @@ def _twisted(diagonal: np.ndarray, upper: np.ndarray, value: float) -> Iterator[
         part = d[i] / (d[i] * ratio[i] ** 2 + p[i + 1] or tiny)
         up[i] = ratio[i] * part
         p[i] = p[i + 1] * part - value
-    for start in np.argsort(np.abs(s + p + value)):
-        z = np.zeros(n)
-        z[start] = 1
-        for i in reversed(range(start)):
-            z[i] = -down[i] * z[i + 1]
-        for i in range(start, n - 1):
-            z[i + 1] = -up[i] * z[i]
-        yield z / np.linalg.norm(z)
-
-
-def principal_directions(triangle: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest squared singular values of a square matrix, and their right vectors as columns."""
+    start, z = np.argmin(np.abs(s + p + value)), np.zeros(n)
+    z[start] = 1
+    for i in reversed(range(start)):
+        z[i] = -down[i] * z[i + 1]
+    for i in range(start, n - 1):
+        z[i + 1] = -up[i] * z[i]
+    return z / np.linalg.norm(z)
+
+
+def principal_directions(triangle: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest squared singular values of a square matrix, and their right vectors as columns.
+
+    Values up to ``least``, and those that only come from rounding, are left out.
+    """
     diagonal, upper, right = _bidiagonal(triangle)
     scale = max(np.abs(diagonal).max(), np.abs(upper).max(initial=0.0))
-    if not scale:
+    if not scale or not k:
         return np.zeros(0), np.zeros((len(triangle), 0))
     diagonal, upper = diagonal / scale, upper / scale
     values = squared_singular_values(diagonal, upper)
-    values = values[:k][values[:k] > LEAST_SHARE * values.sum()]
+    least = max(least, LEAST_SHARE * values.sum() * scale**2)
+    values = values[:k][values[:k] * scale**2 > least]
     diagonal = np.where(np.abs(diagonal) < EPSILON, EPSILON, diagonal)
     chosen = np.zeros((len(diagonal), 0))
-    for value in values:
-        best = None
-        for z in _twisted(diagonal, upper, value):
-            # Vectors of equal values are at right angles only if made so.
-            rest = z - chosen @ (chosen.T @ z)
-            if best is None or np.linalg.norm(rest) > np.linalg.norm(best):
-                best = rest
-            if np.linalg.norm(best) > 0.5:
-                break
-        best = best - chosen @ (chosen.T @ best)
-        chosen = np.column_stack([chosen, best / np.linalg.norm(best)])
+    for i, value in enumerate(values):
+        z = _twisted(diagonal, upper, value)
+        z -= chosen @ (chosen.T @ z)
+        if np.linalg.norm(z) < 0.9:
+            # A value like an earlier one gives the same vector: go on without those found.
+            found = right @ chosen
+            more, others = principal_directions(triangle - triangle @ found @ found.T, k - i, least)
+            return np.append(values[:i] * scale**2, more), np.column_stack([found, others])
+        chosen = np.column_stack([chosen, z / np.linalg.norm(z)])
     return values * scale**2, right @ chosen
 
 

@@ -7,8 +7,11 @@ from abc import ABC, abstractmethod
 
 import numpy as np
 
-#: Words a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+#: Memory for words that a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 200 << 20
+#: What a word takes besides its characters, and what each of those takes with its ids.
+WORD_BYTES = 160
+CHARACTER_BYTES = 8
 
 
 class _Codes(dict):
@@ -23,6 +26,13 @@ class _Codes(dict):
         return code
 
 
+def _enlarged(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with room for ``size``; grows by doubling, so that it is rarely copied."""
+    if size <= len(values):
+        return values
+    return np.concatenate([values, np.empty(max(size, 2 * len(values)) - len(values), values.dtype)])
+
+
 class WordEncoder(ABC):
     """Looks up the ids of words it has met and encodes the new ones together."""
 
@@ -33,6 +43,7 @@ class WordEncoder(ABC):
         self._codes = _Codes()
         self._ids = np.empty(0, dtype=np.uint32)
         self._starts = np.zeros(1, dtype=np.int64)
+        self._held = 0
 
     @abstractmethod
     def split(self, text: str) -> list[str]:
@@ -44,7 +55,7 @@ class WordEncoder(ABC):
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and each text's count."""
-        if len(self._codes) > REMEMBERED_WORDS:
+        if self._held > REMEMBERED_BYTES:
             self._forget()
         words: list[str] = []
         ends = np.zeros(len(texts) + 1, dtype=np.int64)
@@ -55,9 +66,12 @@ class WordEncoder(ABC):
         codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
         if self._codes.new:
             new, self._codes.new = self._codes.new, []
+            self._held += WORD_BYTES * len(new) + CHARACTER_BYTES * sum(map(len, new))
             ids, counts = self.encode_words(new)
-            self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(counts)])
+            end = self._starts[-1]
+            self._ids = _enlarged(self._ids, end + len(ids))
+            self._ids[end : end + len(ids)] = ids
+            self._starts = np.concatenate([self._starts, end + np.cumsum(counts)])
         sizes = self._starts[codes + 1] - self._starts[codes]
         total = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(self._starts[codes] - total[:-1], sizes) + np.arange(total[-1])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mentionflow.config import run_dir
-from mentionflow.llm import bpe, decontaminate, quality_rules, simhash, substring_dedup, token_store
+from mentionflow.llm import bpe, decontaminate, quality_rules, simhash, substring_dedup, token_store, words
 from mentionflow.llm.components import connected_components
 from mentionflow.llm.words import read_tokenizer
 
@@ -229,3 +229,11 @@ def test_crc_of_stored_ids(spark, sf_small):
     text = spark.read.parquet(f"{sf_small}/documents.parquet").where(F.col("doc_id") == row["doc_id"]).first()["text"]
     ids = Tokenizer.from_str(read_tokenizer(token_store.TOKENIZER_FILE)).encode(text, add_special_tokens=False).ids
     assert row["ids_crc32"] == zlib.crc32(np.array([*ids, 2], "<u4").tobytes())
+
+
+def test_texts_with_special_tokens_are_not_remembered_for_ever(monkeypatch):
+    monkeypatch.setattr(words, "REMEMBERED_BYTES", 1 << 20)
+    encoder = token_store.SpacedEncoder(read_tokenizer(token_store.TOKENIZER_FILE))
+    for i in range(60):  # made-up texts that are encoded whole
+        encoder.encode([f"<|endoftext|> {i} " + "some words " * 1000])
+        assert encoder._held <= 2 << 20 and len(encoder._codes) < 60
