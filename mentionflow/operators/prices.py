@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionflow.functions.timegrain import PACIFIC, bucket_start_in_zone, check_grain
+from mentionflow.functions.timegrain import EASTERN, PACIFIC, bucket_start_in_zone, check_grain
 
 PRICE_NAMES = ["open", "high", "low", "close", "volume"]
 PERIOD_GRAINS = ("minute", "hour", "day", "week", "month", "year")
@@ -83,3 +83,35 @@ def daily_bars(bars: DataFrame, zone: str) -> DataFrame:
     """Per ticker and calendar day of ``zone``: OHLCV, the day as a date, bar count."""
     day = F.to_date(F.from_utc_timestamp(F.col("ts"), zone))
     return bars.groupBy("ticker", day.alias("day")).agg(*_ohlcv())
+
+
+def trade_minute_bars(trades: DataFrame, zone: str = EASTERN) -> DataFrame:
+    """Minute bars with volume-weighted price from good trades; ``trade_time`` is wall clock of ``zone``.
+
+    Dumps repeat a session's earlier trades, so of each ticker and date the latest dump
+    with a trade counts.  Equal trades within a dump are separate ones.  Every dump is
+    summed up to minutes before the latest is chosen.
+    """
+    wall = F.to_timestamp("trade_time")
+    # Time and line number in one long, so that the aggregation needs no sort.
+    order = F.unix_seconds(wall) * (1 << 31) + F.col("line_no")
+    timed = trades.select(
+        "ticker", "dump_id", "fetched_at", "price", "quantity", order.alias("at"), F.date_trunc("minute", wall).alias("minute")
+    )
+    bars = timed.groupBy("ticker", F.to_date("minute").alias("date"), "minute", "fetched_at", "dump_id").agg(
+        F.min_by("price", "at").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "at").alias("close"),
+        F.sum("quantity").alias("volume"),
+        F.count(F.lit(1)).alias("trades"),
+        F.sum(F.col("price") * F.col("quantity")).alias("value"),
+    )
+    latest = bars.groupBy("ticker", "date").agg(F.max(F.struct("fetched_at", "dump_id")).alias("latest"))
+    latest = latest.select("ticker", "date", "latest.*")
+    return bars.join(latest, ["ticker", "date", "fetched_at", "dump_id"]).select(
+        "ticker",
+        F.to_utc_timestamp("minute", zone).alias("bucket_start"),
+        "open", "high", "low", "close", "volume", "trades",
+        F.when(F.col("volume") != 0, F.col("value") / F.col("volume")).alias("vwap"),
+    )

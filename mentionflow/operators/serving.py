@@ -54,6 +54,28 @@ def hour_board(hourly: DataFrame, label: str, k: int = 10, zone: str = EASTERN)
                          F.col("rank").cast("int"))
 
 
+def hour_labels(hour: Column, zone: str = EASTERN) -> Column:
+    """The 'YYYY_MM_DD_HH' labels of ``zone`` that stand for a UTC hour: mostly one.
+
+    Of an hour that clocks repeat, only the first has a label.  A label that clocks skip
+    stands for the hour after the jump, as does that hour's own.
+    """
+    local = F.from_utc_timestamp(hour, zone)
+    shown = F.filter(
+        F.array(local, local - F.make_dt_interval(hours=F.lit(1))), lambda label: F.to_utc_timestamp(label, zone) == hour
+    )
+    return F.transform(shown, lambda label: F.date_format(label, "yyyy_MM_dd_HH"))
+
+
+def labelled_hour_boards(hourly: DataFrame, k: int = 10, zone: str = EASTERN) -> DataFrame:
+    """The board of :func:`hour_board` for every label whose hour has mentions."""
+    ranked = rank_within_periods(hourly, ["bucket_start"]).where(F.col("rank") <= k)
+    return ranked.select(
+        F.explode(hour_labels(F.col("bucket_start"), zone)).alias("label"), "ticker", "bucket_start", "frequency",
+        color_of(F.col("sentiment")).alias("color"), F.col("rank").cast("int"),
+    )
+
+
 def leading_ticker(totals: DataFrame, measure: str) -> DataFrame:
     """One-row DataFrame with the ticker of the greatest ``measure`` (ties: least ticker)."""
     return totals.orderBy(F.desc(measure), F.asc("ticker")).limit(1).select("ticker")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.config import configure, run_dir
+from mentionflow.operators import prices
 from mentionflow.sources import topics, trades
 from mentionflow.sources.tables import read_table
 from mentionflow.sources.views import path_exists, remove_own_folder
@@ -29,6 +30,12 @@ def read_trades(spark: SparkSession, folder: str) -> DataFrame:
     return trades.read_trades(_lines(spark, folder))
 
 
+def trade_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute bars with volume-weighted price, each session's trades counted once."""
+    good = trades.read_trades(_lines(spark, folder)).where(F.col("reject_reason").isNull())
+    return prices.trade_minute_bars(good)
+
+
 def snapshot_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct lines of each dump that the ticker's previous dump lacked."""
     return trades.new_lines(_lines(spark, folder))
@@ -126,3 +133,13 @@ SELECT dump_id, line_no, ticker, timezone('UTC', fetched_at) AS fetched_at,
 FROM trade_read"""
 
 NEW_DUMP_LINES_SQL = f"WITH {TRADES_CTE}\nSELECT dump_id, ticker, line FROM fresh"
+
+TRADE_MINUTE_BARS_SQL = f"""WITH {TRADES_CTE},
+good AS (SELECT *, CAST(t AS DATE) AS date FROM trade_read WHERE reject_reason IS NULL),
+chosen AS (
+  SELECT * FROM good QUALIFY dense_rank() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, dump_id DESC) = 1
+)
+SELECT ticker, timezone('UTC', timezone('America/New_York', date_trunc('minute', t))) AS bucket_start,
+       first(price ORDER BY t, line_no) AS open, max(price) AS high, min(price) AS low, last(price ORDER BY t, line_no) AS close,
+       CAST(sum(quantity) AS BIGINT) AS volume, count(*) AS trades, sum(price * quantity) / nullif(sum(quantity), 0) AS vwap
+FROM chosen GROUP BY 1, 2"""

@@ -64,6 +64,11 @@ def _variant_type(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, path, "variant"))
 
 
+def _computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """``frame`` with more columns that are computed once a row, however often they are used."""
+    return frame.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def parse_post_documents(messages: DataFrame, value: str = "value") -> DataFrame:
     """Parse raw post documents with an explicit schema; bad ones become rejects.
 
@@ -72,27 +77,25 @@ def parse_post_documents(messages: DataFrame, value: str = "value") -> DataFrame
     unparsable), else null.  Also adds ``has_text`` for callers that only need
     the text check.
     """
-    # Inside brackets a second document or other text after the first is an error;
-    # by itself the parser would stop after the first and pass over it.
-    documents = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    single = F.col(value).rlike(r"\}\s*$") & F.try_variant_get(documents, "$[1]", "variant").isNull()
-    doc = F.when(single, F.try_variant_get(documents, "$[0]", "variant"))
-    parsed = messages.withColumn("_doc", doc).withColumn(
-        "_is_object", F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
-    )
-    fields = F.try_variant_get(F.col("_doc"), "$", POST_DOCUMENT_SCHEMA)
-    parsed = (
-        parsed.withColumn("_f", F.when(F.col("_is_object"), fields))
-        .withColumn(
-            "has_text",
-            F.col("_is_object") & F.coalesce(_variant_type(F.col("_doc"), "$.text") == "STRING", F.lit(False)),
-        )
-        .withColumn(
-            "_created_is_text",
-            F.coalesce(_variant_type(F.col("_doc"), "$.created_at") == "STRING", F.lit(False)),
-        )
-        .withColumn("_ts", post_time(F.col("_f.created_at")))
-    )
+    # The value's own hash follows it in an array.  Any other text after the first
+    # document, even one with brackets of its own, keeps the hash from being the next element.
+    mark = F.xxhash64(value)
+    documents = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(","), mark.cast("string"), F.lit("]")))
+    doc = F.when(F.try_variant_get("_documents", "$[1]", "bigint") == mark, F.try_variant_get("_documents", "$[0]", "variant"))
+    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
+
+    def is_text(path: str) -> Column:
+        return F.col("_is_object") & F.coalesce(_variant_type(F.col("_doc"), path) == "STRING", F.lit(False))
+
+    # Filters on the result are not moved before a generator, so nothing is parsed again for them.
+    parsed = _computed_once(messages, _documents=documents)
+    parsed = _computed_once(parsed, _doc=doc).withColumn("_is_object", is_object)
+    parsed = _computed_once(
+        parsed,
+        _f=F.when(F.col("_is_object"), F.try_variant_get(F.col("_doc"), "$", POST_DOCUMENT_SCHEMA)),
+        has_text=is_text("$.text"),
+        _created_is_text=is_text("$.created_at"),
+    ).withColumn("_ts", post_time(F.col("_f.created_at")))
     reason = (
         F.when(~F.col("_is_object"), F.lit("malformed_json"))
         .when(~F.col("has_text"), F.lit("no_text"))

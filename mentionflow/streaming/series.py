@@ -6,9 +6,9 @@ with their new totals, and ``foreachBatch`` upserts them into the stored view
 (totals, never increments, so a replayed batch changes nothing).
 
 Event time has no watermark by default: a post of any age updates its old
-bucket, and the state is as large as the series itself.  ``lateness`` bounds
-it instead; then buckets are ``window`` keys, posts older than the watermark
-are dropped and state of closed buckets is released.
+bucket, and the state is as large as the series and the ids behind it.  ``lateness``
+bounds it instead; then posts whose bucket lies behind the watermark are dropped
+and the state of closed buckets is released.
 """
 
 from __future__ import annotations
@@ -22,29 +22,25 @@ from pyspark.sql.streaming import StreamingQuery
 from mentionflow.functions.text import Lexicon, mentions
 from mentionflow.functions.timegrain import bucket_start, check_grain, post_time
 from mentionflow.sources import views
-from mentionflow.streaming.sources import distinct_arrivals, distinct_in_time, trigger_kwargs
+from mentionflow.sources.posts import parse_post_documents
+from mentionflow.streaming.sources import MESSAGE_KEY, distinct_arrivals, partitioned, posts_of, trigger_kwargs
 
 GRAIN_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
-def stream_mentions(posts: DataFrame, lexicon: Lexicon, lateness: str | None = None) -> DataFrame:
-    """Mention rows of a post stream after dropping re-deliveries: ts, ticker, score, received_at.
-
-    Without ``lateness`` no post is ever late.  With it, the watermark is on event time (a stream has one
-    watermark): copies share their event time, so they are still dropped, and
-    posts older than the watermark are dropped as late.
-    """
-    timed = posts.select(
+def _timed_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    return posts.select(
         "id",
         post_time(F.col("created_at")).alias("ts"),
         mentions(F.col("text")).alias("tickers"),
         lexicon.score(F.col("text")).alias("score"),
         "received_at",
-    ).where(F.col("ts").isNotNull() & (F.size("tickers") > 0))
-    if lateness is None:
-        distinct = distinct_arrivals(timed, ["id"])
-    else:
-        distinct = distinct_in_time(timed, ["id"], "ts", lateness)
+    ).where(F.col("ts").isNotNull())
+
+
+def stream_mentions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Mention rows of a post stream without copies: ts, ticker, score, received_at.  No post is ever late."""
+    distinct = distinct_arrivals(_timed_posts(posts, lexicon).where(F.size("tickers") > 0), ["id"])
     return distinct.select("ts", F.explode("tickers").alias("ticker"), "score", "received_at")
 
 
@@ -64,10 +60,16 @@ def running_series(posts: DataFrame, lexicon: Lexicon, grains: Sequence[str]) ->
 
 
 def bounded_series(posts: DataFrame, lexicon: Lexicon, grain: str, lateness: str) -> DataFrame:
-    """Series with an event-time watermark: late posts dropped, closed buckets released."""
-    seconds = GRAIN_SECONDS[grain]
-    rows = stream_mentions(posts, lexicon, lateness)
-    agg = rows.groupBy(F.window("ts", f"{seconds} seconds").alias("w"), "ticker").agg(
+    """Series with an event-time watermark: late posts dropped, closed buckets released.
+
+    The watermark follows all posts with a time, whether they mention a ticker or not.  A
+    post is late when its whole bucket lies behind the watermark, so copies are
+    told apart within the bucket and their state goes with it.
+    """
+    timed = _timed_posts(posts, lexicon).withWatermark("ts", lateness)
+    placed = timed.withColumn("w", F.window("ts", f"{GRAIN_SECONDS[grain]} seconds"))
+    rows = placed.dropDuplicates(["id", "w"]).select("w", F.explode("tickers").alias("ticker"), "score")
+    agg = rows.groupBy("w", "ticker").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("score").cast("bigint").alias("sentiment"),
     )
@@ -75,6 +77,11 @@ def bounded_series(posts: DataFrame, lexicon: Lexicon, grain: str, lateness: str
                       "frequency", "sentiment")
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """How many rows a query has dropped as late since it was started, by its last progress reports."""
+    return sum(op["numRowsDroppedByWatermark"] for report in query.recentProgress for op in report["stateOperators"])
+
+
 SERIES_PARTITIONS = ("grain", "period")
 SERIES_STREAM_KEY = ["grain", *views.SERIES_KEY]
 
@@ -141,6 +148,36 @@ def start_series_stream(
     )
 
 
+def start_topic_series(
+    messages: DataFrame,
+    lexicon: Lexicon,
+    root: str,
+    checkpoint: str,
+    grains: Sequence[str] = ("hour",),
+    every: str = "15 seconds",
+    available_now: bool = False,
+) -> list[StreamingQuery]:
+    """The series of the posts in a raw topic, and its rejected messages with their reasons.
+
+    Two queries read the topic, each with its own checkpoint, so both resume by
+    themselves.  A message that is read again, and a post that is sent again in
+    another message, count once.  Rejects are stored below ``<root>/rejects``.
+    """
+    series = start_series_stream(
+        posts_of(messages), lexicon, root, f"{checkpoint}/series", grains=grains, every=every, available_now=available_now
+    )
+    parsed = parse_post_documents(distinct_arrivals(partitioned(messages), MESSAGE_KEY))
+    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "value", "reject_reason")
+    stored = (
+        rejects.writeStream.format("parquet")
+        .option("path", f"{root}/rejects")
+        .option("checkpointLocation", f"{checkpoint}/rejects")
+        .trigger(**trigger_kwargs(every, available_now))
+        .start()
+    )
+    return [series, stored]
+
+
 def read_series_view(spark, root: str, view: str = "ticker_series_stream", merge_on_read: bool = False) -> DataFrame:
     if merge_on_read:
         stored = views.read_latest(spark, root, view, views.SERIES_SCHEMA, SERIES_STREAM_KEY, SERIES_PARTITIONS)

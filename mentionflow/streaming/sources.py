@@ -2,9 +2,8 @@
 
 Streams are read with explicit schemas.  A file landing folder works with any
 trigger; a Kafka topic works where the Kafka connector is on the classpath.
-Copies are dropped with ``dropDuplicatesWithinWatermark`` on the time the stream
-sees a row.  A row is never late by that clock, so nothing is lost however far a
-partition lags behind, and a key is remembered for the watermark delay only.
+Copies are dropped however late they come, which takes state for every key seen.
+A job can ask for a bound on that instead.
 """
 
 from __future__ import annotations
@@ -21,9 +20,6 @@ MESSAGE_SCHEMA = (
 # What identifies a message.  Landed files without a partition column read null there.
 MESSAGE_KEY = ["topic", "topic_partition", "msg_offset"]
 
-# How long after a row was seen its copies are recognised.
-REDELIVERY_WINDOW = "1 day"
-
 
 def file_stream(
     spark: SparkSession,
@@ -90,15 +86,16 @@ def partitioned(messages: DataFrame) -> DataFrame:
     return messages.withColumn("topic_partition", F.lit(0))
 
 
-def distinct_arrivals(stream: DataFrame, keys: list[str], delay: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop copies of a key that the stream sees within ``delay`` of the first; lose no other row."""
-    seen = stream.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", delay)
-    return seen.dropDuplicatesWithinWatermark(keys).drop("seen_at")
-
+def distinct_arrivals(stream: DataFrame, keys: list[str], within: str | None = None) -> DataFrame:
+    """The first row of every key; no other row is lost, however far it lags behind.
 
-def distinct_in_time(stream: DataFrame, keys: list[str], time: str, lateness: str) -> DataFrame:
-    """Drop copies, and also rows whose ``time`` is over ``lateness`` behind the newest."""
-    return stream.withWatermark(time, lateness).dropDuplicatesWithinWatermark(keys)
+    With ``within``, a key is forgotten that long after it was seen, and a later copy
+    counts again.  The time is that at which the stream sees a row.
+    """
+    if within is None:
+        return stream.dropDuplicates(keys)
+    seen = stream.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", within)
+    return seen.dropDuplicatesWithinWatermark(keys).drop("seen_at")
 
 
 def preview(stream: DataFrame, name: str, to_console: bool = False, mode: str = "update"):

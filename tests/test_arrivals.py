@@ -79,3 +79,54 @@ def test_only_a_single_document_is_a_post(spark):
     frame = spark.createDataFrame(list(enumerate(values)), "n int, value string")
     reasons = [r["reject_reason"] for r in parse_post_documents(frame).orderBy("n").collect()]
     assert reasons == [None, None] + ["malformed_json"] * 6
+
+
+def test_text_after_a_document_is_a_reject_whatever_brackets_it_has(spark):
+    post = '{"text": "$AB up", "created_at": "Mon Nov 03 10:00:00 +0000 2025"}'
+    values = [post, f"{post} ] tail }}", f"{post}] [{{}}", f"{post}, 1", f"{post},{{}}", f"{post}]", f"[{post}"]
+    frame = spark.createDataFrame(list(enumerate(values)), "n int, value string")
+    parsed = parse_post_documents(frame)
+    assert [r["reject_reason"] for r in parsed.orderBy("n").collect()] == [None] + ["malformed_json"] * 6
+    plan = parsed.where("reject_reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
+
+
+def test_topic_series_counts_messages_and_posts_once_over_a_restart(spark):
+    """Made-up messages: a copy of a message, a post sent again, a post without an id, and rejects."""
+    post = '{{"id": {}, "text": "$AB good $CD", "created_at": "Mon Nov 03 10:20:00 +0000 2025"}}'
+    unnamed = '{"text": "$AB down", "created_at": "Mon Nov 03 10:40:00 +0000 2025"}'
+    runs = [
+        [(0, 0, post.format(1)), (1, 0, unnamed), (0, 1, "{}"), (0, 1, "{}")],
+        [(0, 0, post.format(1)), (2, 5, post.format(1)), (2, 0, unnamed), (2, 1, "junk"), (0, 1, "{}")],
+    ]
+    root = run_dir(spark, "topic-series-test")
+    for n, rows in enumerate(runs):
+        landed = spark.createDataFrame([("t", p, o, None, v) for p, o, v in rows], MESSAGE_SCHEMA)
+        landed.coalesce(1).write.parquet(f"{root}/landing/f{n}")
+        stream = message_file_stream(spark, f"{root}/landing/f*/*.parquet")
+        for query in series.start_topic_series(stream, LEXICON, root, f"{root}/ck", available_now=True):
+            query.awaitTermination()
+    found = {(r.ticker, str(r.bucket_start), r.frequency, r.sentiment) for r in series.read_series_view(spark, root).collect()}
+    assert found == {("AB", "2025-11-03 10:00:00", 3, -1), ("CD", "2025-11-03 10:00:00", 1, 1)}
+    rejects = spark.read.parquet(f"{root}/rejects").collect()
+    assert sorted((r.topic_partition, r.msg_offset, r.reject_reason) for r in rejects) == [(0, 1, "no_text"), (2, 1, "malformed_json")]
+
+
+def test_a_post_is_late_only_when_its_hour_lies_behind_the_watermark(spark):
+    """The newest post, of a Sunday, mentions no ticker and still moves the watermark."""
+    batches = [
+        [(1, "Sun Nov 09 23:59:30 +0000 2025", "no ticker"), (2, "Sun Nov 09 12:10:00 +0000 2025", "$AB good")],
+        [(3, "Sat Nov 08 22:59:59 +0000 2025", "$AB"), (4, "Sat Nov 08 23:00:00 +0000 2025", "$AB down"),
+         (2, "Sun Nov 09 12:10:00 +0000 2025", "$AB good"), (4, "Sat Nov 08 23:00:00 +0000 2025", "$AB down")],
+    ]
+    root, dropped = run_dir(spark, "late-test"), 0
+    for n, rows in enumerate(batches):
+        _posts_df(spark, [(*row, "2025-11-10 00:00:00") for row in rows]).coalesce(1).write.parquet(f"{root}/landing/f{n}")
+        posts = post_file_stream(spark, f"{root}/landing/f*/*.parquet")
+        query = series.start_series_stream(posts, LEXICON, root, f"{root}/ck", grains=("hour",), lateness="24 hours",
+                                           available_now=True)
+        query.awaitTermination()
+        dropped += series.late_rows(query)
+    found = {(str(r.bucket_start), r.frequency, r.sentiment) for r in series.read_series_view(spark, root).collect()}
+    assert found == {("2025-11-09 12:00:00", 1, 1), ("2025-11-08 23:00:00", 1, -1)}
+    assert dropped == 1
