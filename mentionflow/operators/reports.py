@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionflow.functions.text import Lexicon, sign_of
-from mentionflow.functions.timegrain import EASTERN
+from mentionflow.functions.text import Lexicon, mentions, sign_of
+from mentionflow.functions.timegrain import EASTERN, bucket_start, post_time
 from mentionflow.operators.prices import daily_bars
 from mentionflow.operators.series import mention_rows
 
@@ -117,3 +117,46 @@ def mention_surges(hourly: DataFrame, hours: int = 168) -> DataFrame:
         "ticker", "bucket_start", "frequency", "expected",
         F.when(F.col("expected") > 0, F.col("frequency") / F.col("expected")).alias("surge"),
     )
+
+
+def ticker_pairs(tweets: DataFrame) -> DataFrame:
+    """Per ISO week, the pairs of tickers that posts name together, and the share of posts that name both.
+
+    The share is of the posts that name at least one of the two.  A ticker counts once a post.
+    """
+    posts = tweets.select(
+        "id",
+        bucket_start(post_time(F.col("created_at")), "week").alias("bucket_start"),
+        F.array_sort(F.array_distinct(mentions(F.col("text")))).alias("tickers"),
+    ).where(F.col("bucket_start").isNotNull() & (F.size("tickers") > 0)).distinct()
+    single = posts.select("bucket_start", F.explode("tickers").alias("ticker")).groupBy("bucket_start", "ticker").count()
+    first = posts.where(F.size("tickers") > 1).select("bucket_start", "tickers", F.posexplode("tickers").alias("at", "ticker_a"))
+    others = F.slice("tickers", F.col("at") + 2, F.size("tickers"))
+    pairs = first.select("bucket_start", "ticker_a", F.explode(others).alias("ticker_b"))
+    pairs = pairs.groupBy("bucket_start", "ticker_a", "ticker_b").agg(F.count(F.lit(1)).alias("posts"))
+    for side in ("a", "b"):
+        named = single.select("bucket_start", F.col("ticker").alias(f"ticker_{side}"), F.col("count").alias(side))
+        pairs = pairs.join(named, ["bucket_start", f"ticker_{side}"])
+    overlap = F.col("posts") / (F.col("a") + F.col("b") - F.col("posts"))
+    return pairs.select("bucket_start", "ticker_a", "ticker_b", "posts", overlap.alias("overlap"))
+
+
+def sector_board(daily: DataFrame, sectors: DataFrame) -> DataFrame:
+    """The daily series summed up by sector, with each sector's leading ticker and its share of the day.
+
+    ``sectors`` has one row for each ticker.  Others belong to ``Unlisted``.
+    """
+    placed = daily.join(sectors, "ticker", "left").withColumn("sector", F.coalesce("sector", F.lit("Unlisted")))
+    # Most mentions first, then the ticker that is least in byte order.
+    leading = F.min(F.struct((-F.col("frequency")).alias("n"), "ticker"))
+    board = placed.groupBy("bucket_start", "sector").agg(
+        F.sum("frequency").alias("mentions"),
+        F.sum("sentiment").alias("sentiment"),
+        F.count(F.lit(1)).alias("tickers"),
+        leading.alias("top"),
+    )
+    share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("bucket_start"))
+    return board.select(
+        "bucket_start", "sector", "mentions", "sentiment", "tickers", F.col("top.ticker").alias("top_ticker"),
+        share.alias("share"),
+    )

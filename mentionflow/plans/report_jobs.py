@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from mentionflow.config import configure, run_dir
 from mentionflow.functions.text import word_tokens
 from mentionflow.operators import reports, serving
-from mentionflow.operators.series import mention_frequency
-from mentionflow.plans.feed_jobs import DISTINCT_MESSAGES_SQL
+from mentionflow.operators.series import mention_frequency, ticker_series
+from mentionflow.plans.feed_jobs import DISTINCT_MESSAGES_SQL, WATCHLIST_ENTRIES_CTE
 from mentionflow.plans.price_jobs import BARS_CTE, corrected_bars
 from mentionflow.plans.series_jobs import load_lexicon, posts_and_lexicon
-from mentionflow.plans.sql_common import HOURLY_SERIES_BASE, SERIES_BASE
+from mentionflow.plans.sql_common import HOURLY_SERIES_BASE, POSTS_CTE, SERIES_BASE, series_cte
 from mentionflow.plans.view_jobs import read_series_views, ticker_series_into
 from mentionflow.sources.messages import flatten_messages
 from mentionflow.sources.tables import read_table
+from mentionflow.sources.universe import ticker_sectors
 
 
 def hour_trending_clock_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +136,42 @@ FROM series s LEFT JOIN series p ON p.ticker = s.ticker AND p.bucket_start < s.b
                                 AND p.bucket_start >= s.bucket_start - INTERVAL 168 HOUR
 WHERE s.bucket_start >= (SELECT min(bucket_start) FROM series) + INTERVAL 168 HOUR
 GROUP BY 1, 2"""
+
+
+def ticker_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tickers posts name together each week, and how closely they go together."""
+    configure(spark)
+    return reports.ticker_pairs(read_table(spark, folder, "tweets"))
+
+
+TICKER_PAIRS_SQL = rf"""WITH {POSTS_CTE},
+named AS (
+  SELECT DISTINCT id, date_trunc('week', ts) AS bucket_start, unnest(regexp_extract_all(text, '\$([A-Z]+)', 1)) AS ticker
+  FROM posts WHERE ts IS NOT NULL
+),
+single AS (SELECT bucket_start, ticker, count(*) AS n FROM named GROUP BY 1, 2),
+pairs AS (
+  SELECT a.bucket_start, a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS posts
+  FROM named a JOIN named b ON a.id = b.id AND a.ticker < b.ticker GROUP BY 1, 2, 3
+)
+SELECT p.*, posts / (a.n + b.n - posts) AS overlap FROM pairs p
+JOIN single a ON a.bucket_start = p.bucket_start AND a.ticker = ticker_a
+JOIN single b ON b.bucket_start = p.bucket_start AND b.ticker = ticker_b"""
+
+
+def sector_board(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each industry sector is talked about each day, in what mood, and which ticker leads it."""
+    tweets, lexicon = posts_and_lexicon(spark, folder)
+    sectors = ticker_sectors(read_table(spark, folder, "watchlists"))
+    return reports.sector_board(ticker_series(tweets, lexicon, "day"), sectors)
+
+
+SECTOR_BOARD_SQL = SERIES_BASE + "," + series_cte("day") + "," + WATCHLIST_ENTRIES_CTE + """,
+sectors AS (
+  SELECT regexp_extract(ticker, '^[A-Z]*', 0) AS ticker, min(sector) AS sector FROM wl_entries WHERE sector <> '' GROUP BY 1
+),
+placed AS (SELECT s.*, coalesce(sector, 'Unlisted') AS sector FROM series s LEFT JOIN sectors USING (ticker))
+SELECT bucket_start, sector, CAST(sum(frequency) AS BIGINT) AS mentions, CAST(sum(sentiment) AS BIGINT) AS sentiment,
+       count(*) AS tickers, first(ticker ORDER BY frequency DESC, ticker) AS top_ticker,
+       sum(frequency) / sum(sum(frequency)) OVER (PARTITION BY bucket_start) AS share
+FROM placed GROUP BY 1, 2"""

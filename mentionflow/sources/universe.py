@@ -71,9 +71,20 @@ def union_watchlists(watchlists: DataFrame) -> DataFrame:
     )
 
 
+#: The part of a list's ticker that a cashtag can name.
+CASHTAG_PART = r"^[A-Z]*"
+
+
+def ticker_sectors(watchlists: DataFrame) -> DataFrame:
+    """One sector for each ticker, cut as in :func:`watchlist_tickers`; of several the least."""
+    cut = F.regexp_extract(F.col("ticker"), CASHTAG_PART, 0)
+    entries = load_universe(watchlists).select(cut.alias("ticker"), "sector")
+    return entries.where("ticker != '' and sector != ''").groupBy("ticker").agg(F.min("sector").alias("sector"))
+
+
 def watchlist_tickers(watchlists: DataFrame) -> DataFrame:
     """Tickers to match against cashtags: the leading run of A-Z of each entry."""
-    cut = F.regexp_extract(F.col("ticker"), r"^[A-Z]*", 0)
+    cut = F.regexp_extract(F.col("ticker"), CASHTAG_PART, 0)
     return (
         load_universe(watchlists)
         .select(cut.alias("ticker"))

@@ -8,13 +8,14 @@ grains, a month for day and week grains, a year above), optionally below a
 ``upsert_view`` rewrites only the partitions a batch touches: it reads those
 partitions, drops stored rows whose key is in the batch, adds the batch, and
 writes the merged partitions back with a dynamic partition overwrite, which
-swaps them in at job commit.  Writes carry totals, never increments, so
-replaying a batch changes nothing.  One writer per view at a time; readers may
+swaps them in at job commit.  If that is interrupted, the next upsert finishes it.
+Writes carry totals, never increments, so replaying a batch changes nothing.  One writer per view at a time; readers may
 see a partition disappear for the moment of the swap.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -154,6 +155,7 @@ def upsert_view(
     """
     path = view_path(root, name)
     key = list(key)
+    _finish_interrupted(spark, root, name, partitions)
     if not path_exists(spark, path):
         write_view(rows, root, name, partitions)
         return
@@ -167,13 +169,34 @@ def upsert_view(
     stored = spark.read.schema(rows.schema).parquet(path)
     kept = stored.where(_partition_key(partitions).isin([SEP.join(v) for v in touched])).join(rows.select(*key).distinct(), key, "left_anti")
     merged = rows.unionByName(kept.select(*rows.columns))
-    # The dynamic overwrite writes into Spark's own staging folder and swaps the
-    # touched partitions in only when the job commits, after every task has
-    # read its part of the stored partitions; a failed job leaves them as they were.
-    write_view(merged, root, name, partitions)
+    # While partitions are swapped in, their stored rows may be gone for a moment.  The merged
+    # rows are kept whole until that is done, so that the next upsert can finish it.
+    pending = f"{_pending_path(root, name)}/{uuid.uuid4().hex}"
+    merged.write.parquet(pending)
+    write_view(spark.read.parquet(pending), root, name, partitions)
+    remove_own_folder(spark, pending)
     remove_own_folder(spark, staged)
 
 
+def _pending_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_pending/{name}"
+
+
+def _finish_interrupted(spark: SparkSession, root: str, name: str, partitions: Sequence[str]) -> None:
+    """Swap in the partitions of an upsert that was stopped after merging them.
+
+    Its folder is marked as done, not removed.
+    """
+    fs, folder = _fs(spark, _pending_path(root, name))
+    if not fs.exists(folder):
+        return
+    for status in fs.listStatus(folder):
+        pending = status.getPath().toString()
+        if path_exists(spark, f"{pending}/_SUCCESS") and not path_exists(spark, f"{pending}/_DONE"):
+            write_view(spark.read.parquet(pending), root, name, partitions)
+            _fs(spark, pending)[0].create(_fs(spark, f"{pending}/_DONE")[1]).close()
+
+
 def append_versions(
     rows: DataFrame,
     root: str,

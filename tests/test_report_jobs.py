@@ -18,6 +18,8 @@ CASES = [
     (report_jobs.mention_price_correlation, report_jobs.MENTION_PRICE_CORRELATION_SQL),
     (report_jobs.ticker_day_report, report_jobs.TICKER_DAY_REPORT_SQL),
     (report_jobs.lexicon_from_tags, report_jobs.WORDS_AGAINST_TAGS_SQL),
+    (report_jobs.ticker_pairs, report_jobs.TICKER_PAIRS_SQL),
+    (report_jobs.sector_board, report_jobs.SECTOR_BOARD_SQL),
     (report_jobs.mention_surges, report_jobs.MENTION_SURGES_SQL),
     (trade_jobs.trade_minute_bars, trade_jobs.TRADE_MINUTE_BARS_SQL),
 ]

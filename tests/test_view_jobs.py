@@ -51,6 +51,30 @@ def test_upsert_replaces_by_key_and_replay_is_idempotent(spark):
     ]
 
 
+def test_an_upsert_that_stops_while_swapping_loses_no_row(spark, monkeypatch):
+    root, schema = run_dir(spark, "stopped-test"), views.SERIES_SCHEMA
+
+    def batch(*rows):
+        frame = spark.createDataFrame(rows, "ticker string, bucket_start string, frequency bigint, sentiment bigint")
+        return jobs.with_period(frame.withColumn("bucket_start", F.to_timestamp("bucket_start")))
+
+    views.upsert_view(spark, batch(("A", "2025-01-01 10:00:00", 1, 1), ("B", "2025-01-01 11:00:00", 2, 0)), root, "v", views.SERIES_KEY)
+    whole = views.write_view
+
+    def stopped(merged, root, name, partitions):  # the stored partition is gone, the new one isn't there yet
+        views.remove_own_folder(spark, f"{root}/{name}/period=2025-01-01")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(views, "write_view", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        views.upsert_view(spark, batch(("A", "2025-01-01 10:00:00", 5, 1)), root, "v", views.SERIES_KEY)
+    monkeypatch.setattr(views, "write_view", whole)
+    for _ in range(2):
+        views.upsert_view(spark, batch(("C", "2025-01-01 12:00:00", 7, 0)), root, "v", views.SERIES_KEY)
+        stored = views.read_view(spark, root, "v", schema).collect()
+        assert sorted((r.ticker, r.frequency) for r in stored) == [("A", 5), ("B", 2), ("C", 7)]
+
+
 def test_missing_view_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         views.read_view(spark, run_dir(spark, "nothing"), "absent", views.SERIES_SCHEMA)
