@@ -9,6 +9,7 @@ each bar into one key per grain.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -115,3 +116,22 @@ def trade_minute_bars(trades: DataFrame, zone: str = EASTERN) -> DataFrame:
         "open", "high", "low", "close", "volume", "trades",
         F.when(F.col("volume") != 0, F.col("value") / F.col("volume")).alias("vwap"),
     )
+
+
+def consolidated_bars(sources: dict[str, DataFrame]) -> DataFrame:
+    """One bar for each ticker and minute that a source has, all of it from the first that does.
+
+    ``sources`` maps names to minute bars, the most trusted first.  ``close_spread`` shows how
+    far their closes lie apart.
+    """
+    ranked = [
+        bars.select("ticker", "bucket_start", *(F.col(n).cast("double").alias(n) for n in PRICE_NAMES),
+                    F.lit(rank).alias("rank"), F.lit(name).alias("source"))
+        for rank, (name, bars) in enumerate(sources.items())
+    ]
+    return functools.reduce(DataFrame.unionByName, ranked).groupBy("ticker", "bucket_start").agg(
+        *(F.min_by(name, "rank").alias(name) for name in PRICE_NAMES),
+        F.element_at(F.array(*map(F.lit, sources)), F.min("rank") + 1).alias("source"),
+        F.count(F.lit(1)).cast("int").alias("sources"),
+        (F.max("close") - F.min("close")).alias("close_spread"),
+    )

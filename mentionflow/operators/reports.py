@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import Lexicon, mentions, sign_of
-from mentionflow.functions.timegrain import EASTERN, bucket_start, post_time
+from mentionflow.functions.timegrain import EASTERN, PACIFIC, bucket_start, post_time
 from mentionflow.operators.prices import daily_bars
-from mentionflow.operators.series import mention_rows
+from mentionflow.operators.series import mention_rows, scored_posts
 
 
 def _correlation(a: str, b: str) -> Column:
@@ -160,3 +160,46 @@ def sector_board(daily: DataFrame, sectors: DataFrame) -> DataFrame:
         "bucket_start", "sector", "mentions", "sentiment", "tickers", F.col("top.ticker").alias("top_ticker"),
         share.alias("share"),
     )
+
+
+def _next_bars(calls: DataFrame, bars: DataFrame, hours: int) -> DataFrame:
+    """``calls`` with ``entry``, the ticker's first bar at or after ``ts``, if there is one within ``hours``.
+
+    Bars and calls are ordered by ticker and day.  Behind a day's last bar, the first one of
+    the next day with bars counts, which is looked up among one row for each ticker and day.
+    """
+    bar, day = F.struct("ts", "open"), F.to_date("ts").alias("day")
+    firsts = bars.groupBy("ticker", day).agg(F.min(bar).alias("later"))
+    before = F.sequence(F.date_sub("day", -(-hours // 24)), F.date_sub("day", 1))
+    firsts = firsts.select("ticker", F.explode(before).alias("day"), "later").groupBy("ticker", "day").agg(
+        F.min("later").alias("later")
+    )
+    rows = calls.select("*", day).unionByName(bars.select("ticker", "ts", day, bar.alias("bar")), True)
+    latest_first = Window.partitionBy("ticker", "day").orderBy(F.desc("ts"), F.asc_nulls_last("bar"))
+    same_day = F.last("bar", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    found = rows.withColumn("entry", same_day).where(F.col("bar").isNull()).join(firsts, ["ticker", "day"], "left")
+    found = found.withColumn("entry", F.coalesce("entry", "later")).drop("bar", "later", "day")
+    return found.where(F.col("entry.ts") <= F.col("ts") + F.make_dt_interval(hours=F.lit(hours)))
+
+
+def author_track_record(tweets: DataFrame, lexicon: Lexicon, bars: DataFrame, hours: int = 96) -> DataFrame:
+    """How often prices followed each author's posts, and the mean gain of following them.
+
+    A call is a post with a mood and a ticker in it.  It is entered at the open of the next bar
+    within ``hours``, and left at the day's last close.  Calls on falling prices gain from a fall.
+    """
+    bars = bars.where("open > 0 and close > 0")
+    posts = scored_posts(tweets.withColumn("author_id", F.col("user.id")), lexicon, "author_id")
+    calls = posts.where("score != 0 and author_id is not null").select(
+        "author_id", "ts", "score", F.explode(F.array_distinct("tickers")).alias("ticker")
+    )
+
+    def day(ts: str) -> Column:
+        return F.to_date(F.from_utc_timestamp(ts, PACIFIC)).alias("day")
+
+    exits = bars.groupBy("ticker", day("ts")).agg(F.max_by("close", "ts").alias("exit"))
+    entered = _next_bars(calls, bars, hours).select("author_id", "score", "ticker", day("entry.ts"), "entry.open")
+    gain = F.signum("score") * (F.col("exit") / F.col("open") - 1)
+    return entered.join(exits, ["ticker", "day"]).withColumn("gain", gain).groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("gain") > 0).alias("hits"), F.mean("gain").alias("mean_gain")
+    )

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from mentionflow.config import configure, run_dir
 from mentionflow.functions.text import word_tokens
-from mentionflow.operators import reports, serving
+from mentionflow.operators import prices, reports, serving
 from mentionflow.operators.series import mention_frequency, ticker_series
 from mentionflow.plans.feed_jobs import DISTINCT_MESSAGES_SQL, WATCHLIST_ENTRIES_CTE
 from mentionflow.plans.price_jobs import BARS_CTE, corrected_bars
+from mentionflow.plans.quote_jobs import newest_statements
 from mentionflow.plans.series_jobs import load_lexicon, posts_and_lexicon
 from mentionflow.plans.sql_common import HOURLY_SERIES_BASE, POSTS_CTE, SERIES_BASE, series_cte
+from mentionflow.plans.trade_jobs import trade_minute_bars
 from mentionflow.plans.view_jobs import read_series_views, ticker_series_into
+from mentionflow.sources import views
 from mentionflow.sources.messages import flatten_messages
 from mentionflow.sources.tables import read_table
 from mentionflow.sources.universe import ticker_sectors
@@ -175,3 +178,50 @@ SELECT bucket_start, sector, CAST(sum(frequency) AS BIGINT) AS mentions, CAST(su
        count(*) AS tickers, first(ticker ORDER BY frequency DESC, ticker) AS top_ticker,
        sum(frequency) / sum(sum(frequency)) OVER (PARTITION BY bucket_start) AS share
 FROM placed GROUP BY 1, 2"""
+
+
+def author_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose bullish or bearish posts the price followed, and what following them would have gained."""
+    tweets, lexicon = posts_and_lexicon(spark, folder)
+    return reports.author_track_record(tweets, lexicon, corrected_bars(read_table(spark, folder, "bar_lines")))
+
+
+AUTHOR_TRACK_RECORD_SQL = SERIES_BASE.replace("WITH ", "WITH " + BARS_CTE + ",", 1) + """,
+calls AS (
+  SELECT DISTINCT m.id, m.ts, m.ticker, m.score, usr.id AS author_id FROM mentions m JOIN posts p ON p.id = m.id
+  WHERE score <> 0 AND usr.id IS NOT NULL
+),
+bars AS (
+  SELECT *, CAST(timezone('America/Los_Angeles', timezone('UTC', ts)) AS DATE) AS day FROM latest_bars WHERE open > 0 AND close > 0
+),
+exits AS (SELECT ticker, day, arg_max(close, ts) AS exit FROM bars GROUP BY 1, 2),
+gains AS (
+  SELECT author_id, sign(score) * (exit / open - 1) AS gain
+  FROM calls c ASOF JOIN bars b ON c.ticker = b.ticker AND c.ts <= b.ts JOIN exits e ON e.ticker = b.ticker AND e.day = b.day
+  WHERE b.ts <= c.ts + INTERVAL 96 HOUR
+)
+SELECT author_id, count(*) AS calls, count(*) FILTER (gain > 0) AS hits, avg(gain) AS mean_gain FROM gains GROUP BY 1"""
+
+CONSOLIDATED_SCHEMA = views.BARS_SCHEMA + ", source STRING, sources INT, close_spread DOUBLE"
+
+
+def consolidated_bars_into(
+    spark: SparkSession, bar_lines: DataFrame, quote_lines: DataFrame, trades: DataFrame, root: str
+) -> None:
+    """Store one minute history out of archived bars, quote responses and trade bars, in that order of trust."""
+
+    def minutes(bars: DataFrame) -> DataFrame:
+        return prices.last_bar_per_period(bars, ["minute"])
+
+    sources = {"archive": minutes(corrected_bars(bar_lines)), "quotes": minutes(newest_statements(quote_lines)), "trades": trades}
+    rows = prices.consolidated_bars(sources).withColumn("period", views.period_of(F.col("bucket_start"), "minute"))
+    views.upsert_view(spark, rows, root, "consolidated_bars", views.BARS_KEY)
+
+
+def consolidated_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One minute price history per ticker out of all price feeds, showing where they disagree."""
+    configure(spark)
+    root = run_dir(spark, "consolidated-bars")
+    bars, quotes = (read_table(spark, folder, name) for name in ("bar_lines", "quote_lines"))
+    consolidated_bars_into(spark, bars, quotes, trade_minute_bars(spark, folder), root)
+    return views.read_view(spark, root, "consolidated_bars", CONSOLIDATED_SCHEMA).drop("period")

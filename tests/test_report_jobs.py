@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.functions.text import Lexicon
 from mentionflow.operators import prices, reports, serving
-from mentionflow.plans import report_jobs, trade_jobs
+from mentionflow.plans import price_jobs, quote_jobs, report_jobs, trade_jobs
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (report_jobs.lexicon_from_tags, report_jobs.WORDS_AGAINST_TAGS_SQL),
     (report_jobs.ticker_pairs, report_jobs.TICKER_PAIRS_SQL),
     (report_jobs.sector_board, report_jobs.SECTOR_BOARD_SQL),
+    (report_jobs.author_track_record, report_jobs.AUTHOR_TRACK_RECORD_SQL),
     (report_jobs.mention_surges, report_jobs.MENTION_SURGES_SQL),
     (trade_jobs.trade_minute_bars, trade_jobs.TRADE_MINUTE_BARS_SQL),
 ]
@@ -87,3 +88,19 @@ def test_lexicon_against_tags(spark):
     found = reports.lexicon_against_tags(messages, Lexicon.from_weights({"good": 1, "bad": -1})).collect()
     assert sorted(map(tuple, found)) == [("Bearish", -1, 1, 1.0), ("Bullish", -1, 1, 0.25), ("Bullish", 0, 1, 0.25),
                                          ("Bullish", 1, 2, 0.5)]
+
+
+def test_consolidated_bars_never_mix_sources(spark, sf_small):
+    found = {(r.ticker, r.bucket_start): r for r in report_jobs.consolidated_price_bars(spark, sf_small).collect()}
+    sources = {"archive": price_jobs.price_bars_batch(spark, sf_small), "quotes": quote_jobs.quote_bars_batch(spark, sf_small)}
+    bars = {name: frame.where("grain = 'minute'").collect() for name, frame in sources.items()}
+    bars["trades"] = trade_jobs.trade_minute_bars(spark, sf_small).collect()
+    expected = {}
+    for name, rows in bars.items():
+        for row in rows:
+            expected.setdefault((row.ticker, row.bucket_start), []).append((name, row))
+    assert found.keys() == expected.keys()
+    for key, known in expected.items():
+        row, (name, first), closes = found[key], known[0], [bar.close for _, bar in known]
+        assert (row.source, row.sources, row.close_spread) == (name, len(known), max(closes) - min(closes))
+        assert all(row[price] == first[price] for price in ("open", "high", "low", "close", "volume"))
