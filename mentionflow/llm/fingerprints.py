@@ -22,6 +22,9 @@ from mentionflow.config import run_dir
 PLACES = 64
 #: Words of which the draws are sent to every task: 800 bytes each.
 COMMON_WORDS = 20_000
+#: Text in one task.  Its words, with those of the edited texts, then fit into memory.
+PARTITION_CHARACTERS = 4_000_000
+MOST_PARTITIONS = 100_000
 #: What tells documents apart: the id and a hash of the text.
 KEY = ["id", "mark"]
 #: Stands for a missing id; the lowest number there is.
@@ -63,14 +66,16 @@ def _words(texts: DataFrame, *key: str) -> DataFrame:
     return words.select(*key, F.xxhash64("word").alias("word"))
 
 
-def common_words(texts: DataFrame) -> DataFrame:
+def common_words(texts: DataFrame, folder: str) -> DataFrame:
     """The most frequent words with all that they draw, so that it isn't computed for each text again."""
-    common = _words(texts).groupBy("word").count().orderBy(F.desc("count")).limit(COMMON_WORDS)
+    counted = _words(texts).groupBy("word").count().orderBy(F.desc("count")).limit(COMMON_WORDS)
+    counted.select("word").write.parquet(folder)
     drawn = F.transform(
         F.sequence(F.lit(0), F.lit(PLACES - 1)),
         lambda place: F.struct(*(number.alias(name) for name, number in _draws(F.col("word"), place).items())),
     )
-    return common.withColumn("drawn", drawn).select("word", *(f"drawn.{name}" for name in DRAWN))
+    common = texts.sparkSession.read.parquet(folder).withColumn("drawn", drawn)
+    return common.select("word", *(f"drawn.{name}" for name in DRAWN))
 
 
 def fingerprints(texts: DataFrame, common: DataFrame, *key: str) -> DataFrame:
@@ -133,7 +138,9 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
     links = followers(docs.select(*KEY, F.length("text").alias("n_chars")).distinct(), f"{folder}/order")
     # All that follows stays distributed by the key; only the beginnings are sent to another document.
-    texts = docs.dropDuplicates(KEY)
+    size = links.agg(F.sum("n_chars")).first()[0] or 0
+    parts = min(size // PARTITION_CHARACTERS + 1, MOST_PARTITIONS)
+    texts = docs.repartition(parts, *KEY).dropDuplicates(KEY)
     half = F.floor(F.col("n_chars") / 2).cast("int")
     owners = links.select(F.struct(*KEY).alias("owner"), "n_chars", "next.*")
     begun = owners.join(texts, KEY).select(
@@ -144,7 +151,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     versions = F.array(
         *(F.struct(F.lit(name == "edited").alias("is_edited"), F.col(name).alias("text")) for name in ("text", "edited"))
     )
-    found = fingerprints(both.select(*KEY, F.inline(versions)), common_words(docs), *KEY, "is_edited")
+    found = fingerprints(both.select(*KEY, F.inline(versions)), common_words(docs, f"{folder}/common"), *KEY, "is_edited")
     places = {
         name: F.any_value(F.when(F.col("is_edited") == is_edited, F.col("places")), ignoreNulls=True).alias(name)
         for name, is_edited in (("places", False), ("edited_places", True))

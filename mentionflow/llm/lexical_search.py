@@ -30,7 +30,7 @@ from mentionflow.config import run_dir
 from mentionflow.llm.batches import in_slices
 
 #: Text in one block.  More makes searches cheaper and tasks larger.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Terms of the queries that are searched for together, and sent to every task.
 QUERY_TERMS = 100_000
 #: Ranges of documents that a query opens at a time.
