@@ -68,7 +68,10 @@ def _words(texts: DataFrame, *key: str) -> DataFrame:
 
 def common_words(texts: DataFrame, folder: str) -> DataFrame:
     """The most frequent words with all that they draw, so that it isn't computed for each text again."""
-    counted = _words(texts).groupBy("word").count().orderBy(F.desc("count")).limit(COMMON_WORDS)
+    counted = _words(texts).groupBy("word").count()
+    # At most ten times as many words can be that frequent, so few are left to put in order.
+    least = counted.agg(F.sum("count") / (10 * COMMON_WORDS)).scalar()
+    counted = counted.where(F.col("count") >= least).orderBy(F.desc("count")).limit(COMMON_WORDS)
     counted.select("word").write.parquet(folder)
     drawn = F.transform(
         F.sequence(F.lit(0), F.lit(PLACES - 1)),
