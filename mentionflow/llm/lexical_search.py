@@ -33,13 +33,15 @@ from mentionflow.llm.batches import in_slices
 BLOCK_BYTES = 8 << 20
 #: Terms of the queries that are searched for together, and sent to every task.
 QUERY_TERMS = 100_000
+#: Queries that a task searches for at the same time, which bounds its memory.
+SEARCHED_TOGETHER = 50
 #: Ranges of documents that a query opens at a time.
 OPENED = 64
 #: How far a document's length lowers its impacts, in percent.
 LENGTH_PERCENT = 90
 
 _FOLDED = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_BITS = np.array([bin(mask).count("1") for mask in range(16)], dtype=np.int64)
+_BITS = np.array([bin(mask).count("1") for mask in range(16)], dtype=np.int32)
 
 
 def terms_of(text: str | None) -> list[bytes]:
@@ -97,7 +99,8 @@ def best_columns(treap: Treap, rows: np.ndarray, weights: np.ndarray, k: int) ->
     ``rows`` and ``weights`` have a line for each query; -1 stands for no row.  Of
     equal scores the lower column is better.
     """
-    below = 1 + np.cumsum(_BITS[treap.filled]) - _BITS[treap.filled]
+    children = _BITS[treap.filled]
+    below = 1 + np.cumsum(children, dtype=np.int32) - children
     n, width = rows.shape
     query, level, column = np.arange(n), np.zeros(n, int), np.zeros(n, int)
     cell = np.where(rows >= 0, 0, -1).astype(np.int32)
@@ -221,8 +224,11 @@ def _search_together(index: Index, queries: list[list[str]], k: int) -> DataFram
                 # The last place stands for "no term" and is never in the block.
                 row_of = pc.fill_null(pc.index_in(searched, known), -1).to_numpy(zero_copy_only=False)
                 rows = np.append(row_of.astype(np.int64), -1)[wanted]
-                query, column, score = map(pa.array, best_columns(treap, rows, weights, k).T)
-                yield pa.RecordBatch.from_arrays([query, doc_ids.take(column), score], names=["query", "doc_id", "score"])
+                for start in range(0, len(rows), SEARCHED_TOGETHER):
+                    some = slice(start, start + SEARCHED_TOGETHER)
+                    query, column, score = best_columns(treap, rows[some], weights[some], k).T
+                    found = [pa.array(query + start), doc_ids.take(pa.array(column)), pa.array(score)]
+                    yield pa.RecordBatch.from_arrays(found, names=["query", "doc_id", "score"])
 
     found = index.blocks.select("doc_ids", "terms", "height", "filled", "largest")
     found = found.mapInArrow(best, "query long, doc_id long, score long")
