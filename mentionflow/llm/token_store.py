@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 import io
 import re
 from collections.abc import Iterator
@@ -72,6 +73,8 @@ class SpacedEncoder(WordEncoder):
 
 @functools.lru_cache(maxsize=2)
 def _encoder(spec: str) -> SpacedEncoder:
+    # Spark keeps every core busy, so threads of the library's own only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return SpacedEncoder(spec)
 
 
