@@ -16,9 +16,8 @@ that both Spark and pyarrow open (a shared mount, HDFS with libhdfs, S3, GCS).
 from __future__ import annotations
 
 import functools
-import itertools
-import os
 import io
+import itertools
 import re
 from collections.abc import Iterator
 from itertools import groupby
@@ -59,22 +58,23 @@ class SpacedEncoder(WordEncoder):
             return [text]  # white space beside a special token is grouped differently
         if DOUBLE_SPACE.search(text):
             return CHUNK.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)]
+        if "\0" in text:
+            first, *rest = text.split(" ")
+            return [first, *(" " + word for word in rest)]
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = []
+        found, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), WORDS_PER_CALL):  # the library's results are large
-            part = words[at : at + WORDS_PER_CALL]
-            found += [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts.sum()), counts
+            part = self._tokenizer.encode_batch_fast(words[at : at + WORDS_PER_CALL], add_special_tokens=False)
+            counts.append(np.fromiter(map(len, part), np.int64, len(part)))
+            ids = itertools.chain.from_iterable(encoding.ids for encoding in part)
+            found.append(np.fromiter(ids, np.uint32, counts[-1].sum()))
+        return np.concatenate(found), np.concatenate(counts)
 
 
 @functools.lru_cache(maxsize=2)
 def _encoder(spec: str) -> SpacedEncoder:
-    # Spark keeps every core busy, so threads of the library's own only cost time.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return SpacedEncoder(spec)
 
 
