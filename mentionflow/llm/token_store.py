@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import functools
 import io
-import itertools
 import re
 from collections.abc import Iterator
 from itertools import groupby
@@ -43,6 +42,10 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: A word with the space before it, or white space as the tokenizer groups it.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 DOUBLE_SPACE = re.compile(f"[{SPACE}]{{2}}")
+#: How byte-level vocabularies write a space.
+SPACE_BYTE = "Ġ"
+#: A word with one space, before it: its ids are the same behind any other such word.
+SPACED_WORD = re.compile(f" [^{SPACE}][^ ]*")
 
 
 class SpacedEncoder(WordEncoder):
@@ -51,6 +54,9 @@ class SpacedEncoder(WordEncoder):
     def __init__(self, spec: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(spec)
+        vocabulary = self._tokenizer.get_vocab()
+        self._begins_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._begins_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def split(self, text: str) -> list[str]:
@@ -66,12 +72,23 @@ class SpacedEncoder(WordEncoder):
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), WORDS_PER_CALL):  # the library's results are large
-            part = self._tokenizer.encode_batch_fast(words[at : at + WORDS_PER_CALL], add_special_tokens=False)
-            counts.append(np.fromiter(map(len, part), np.int64, len(part)))
-            ids = itertools.chain.from_iterable(encoding.ids for encoding in part)
-            found.append(np.fromiter(ids, np.uint32, counts[-1].sum()))
+            inputs, joined = [], []
+            for spaced, run in groupby(words[at : at + WORDS_PER_CALL], self._is_spaced):
+                run = ["".join(run)] if spaced else list(run)
+                inputs += run
+                joined += [spaced] * len(run)
+            encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+            for encoding, spaced in zip(encodings, joined):
+                ids = np.array(encoding.ids, np.uint32)
+                first = np.flatnonzero(self._begins_word[ids]) if spaced else [0]
+                found.append(ids)
+                counts.append(np.diff(first, append=len(ids)))
         return np.concatenate(found), np.concatenate(counts)
 
+    @staticmethod
+    def _is_spaced(word: str) -> bool:
+        return SPACED_WORD.fullmatch(word) is not None
+
 
 @functools.lru_cache(maxsize=2)
 def _encoder(spec: str) -> SpacedEncoder:
