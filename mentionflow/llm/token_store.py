@@ -41,7 +41,9 @@ WORDS_PER_CALL = 10_000
 SPACE = "\t-\r \x85\xa0  -     　"
 #: A word with the space before it, or white space as the tokenizer groups it.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-DOUBLE_SPACE = re.compile(f"[{SPACE}]{{2}}")
+#: White space that is not split at single spaces; plain searches find it faster than a pattern.
+UNUSUAL_SPACE = ["  ", " \n", "\n ", "\n\n"]
+UNUSUAL_SPACE += set(re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001))))) - {" ", "\n"}
 #: How byte-level vocabularies write a space.
 SPACE_BYTE = "Ġ"
 #: A word with one space, before it: its ids are the same behind any other such word.
@@ -62,7 +64,7 @@ class SpacedEncoder(WordEncoder):
     def split(self, text: str) -> list[str]:
         if any(s in text for s in self._special):
             return [text]  # white space beside a special token is grouped differently
-        if DOUBLE_SPACE.search(text):
+        if any(space in text for space in UNUSUAL_SPACE):
             return CHUNK.findall(text)
         if "\0" in text:
             first, *rest = text.split(" ")
