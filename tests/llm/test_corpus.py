@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -56,6 +57,18 @@ def test_bpe_equals_the_library(docs, nothing):
     assert bpe.encode_texts(nothing, spec).count() == 0
 
 
+def test_spaced_words_are_encoded_as_the_library_does():
+    spec = read_tokenizer(token_store.TOKENIZER_FILE)
+    # Made up for the test: white space of all kinds beside letters, digits, marks and special tokens.
+    pieces = [*"     \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\0'sl01.,é中Ġ🙂", "<|endoftext|>", "'ll", "word"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(20_000)] + [None, "", " "]
+    ids, counts = token_store.SpacedEncoder(spec).encode(texts)
+    expected = Tokenizer.from_str(spec).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert counts.tolist() == [len(encoding.ids) for encoding in expected]
+    assert ids.tolist() == [i for encoding in expected for i in encoding.ids]
+
+
 def test_token_store_gives_back_every_document(spark, docs, nothing):
     spec, folder = read_tokenizer(token_store.TOKENIZER_FILE), run_dir(spark, "store-test")
     library, start = Tokenizer.from_str(spec), 0
