@@ -190,7 +190,9 @@ def build_index(docs: DataFrame) -> Index:
             )
 
     schema = "doc_ids array<long>, terms array<string>, n_with array<long>, height int, filled binary, largest binary"
-    docs.mapInArrow(blocks, schema).write.option("compression", "zstd").parquet(folder)
+    # A row group is held in memory as a whole, by who writes it and by who reads it: one block in each.
+    written = docs.mapInArrow(blocks, schema).write.option("compression", "zstd")
+    written.option("parquet.block.row.count.limit", 1).parquet(folder)
     return Index(spark.read.schema(schema).parquet(folder), n_docs, n_terms)
 
 

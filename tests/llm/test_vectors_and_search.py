@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from mentionflow.llm import fingerprints, lexical_search, whitening
@@ -58,6 +59,14 @@ def test_search_ranks_as_the_formula(spark, docs, monkeypatch):
     assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
 
 
+def test_index_blocks_are_read_one_by_one(docs, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_BYTES", 500)
+    blocks = lexical_search.build_index(docs.coalesce(1)).blocks
+    files = [pq.ParquetFile(file.removeprefix("file://")).metadata for file in blocks.inputFiles()]
+    assert blocks.count() > len(files)
+    assert {file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)} == {1}
+
+
 def test_search_without_documents_or_queries(spark, docs):
     items = spark.createDataFrame([(1, "alpha")], "item_id int, text string")
     assert lexical_search.search(lexical_search.build_index(docs.where("false")), items).count() == 0
