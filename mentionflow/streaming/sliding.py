@@ -12,7 +12,7 @@ every window containing that pane is re-ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,33 +45,60 @@ def _offsets(count: int) -> F.Column:
     return F.sequence(F.lit(0), F.lit(count - 1))
 
 
-def window_totals(panes: DataFrame, window: int = WINDOW_SECONDS, slide: int = PANE_SECONDS) -> DataFrame:
-    """Totals per (window_start, ticker) over every window holding a pane with mentions.
+def _block(seconds: F.Column, window: int = WINDOW_SECONDS) -> F.Column:
+    """Number of the stretch of time, as long as a window, in which a window starts."""
+    return F.floor(seconds / window)
+
 
-    Each pane row expands into the ``window / slide`` windows that contain it;
-    the partial aggregation combines them before the shuffle.
+def _totals_by_block(panes: DataFrame, window: int, slide: int) -> DataFrame:
+    """Window totals with the ``block`` of each window's start, distributed by it.
+
+    A pane enters the totals with the first window that holds it and leaves them after
+    the last.  A ticker's total is the running sum of these changes and stays the same up to
+    the next one, so each pane takes part with three rows instead of one for every window.
+    Sums begin anew in each block.
     """
-    count = window // slide
-    starts = panes.select(
-        "ticker",
-        "frequency",
-        "sentiment",
-        F.explode(
-            F.transform(_offsets(count), lambda k: F.col("pane_start") - F.make_dt_interval(secs=k * slide))
-        ).alias("window_start"),
+    pane = F.unix_seconds("pane_start")
+    first, after = pane - (window - slide), pane + slide
+    block = _block(first, window)
+    border = (block + 1) * window
+
+    def change(block: F.Column, at: F.Column, sign: int) -> F.Column:
+        amounts = ((sign * F.col(name)).alias(name) for name in ("frequency", "sentiment"))
+        return F.struct(block.alias("block"), at.alias("at"), *amounts)
+
+    changes = panes.select(
+        "ticker", F.inline(F.array(change(block, first, 1), change(block + 1, border, 1), change(block + 1, after, -1)))
     )
-    return starts.groupBy("window_start", "ticker").agg(
-        F.sum("frequency").cast("bigint").alias("frequency"),
-        F.sum("sentiment").cast("bigint").alias("sentiment"),
-    ).select(
-        "window_start",
-        (F.col("window_start") + F.make_dt_interval(secs=F.lit(window))).alias("window_end"),
+    # Changes at the same time are peers: all have the full sum, and only the last has a later one behind it.
+    order = Window.partitionBy("block", "ticker").orderBy("at")
+    runs = changes.repartition("block").select(
+        "block",
+        "ticker",
+        "at",
+        F.coalesce(F.lead("at").over(order), (F.col("block") + 1) * window).alias("until"),
+        F.sum("frequency").over(order).alias("frequency"),
+        F.sum("sentiment").over(order).alias("sentiment"),
+    ).where("frequency > 0 AND at < until")
+    starts = F.explode(F.sequence(F.col("at"), F.col("until") - slide, F.lit(slide)))
+    return runs.select("block", "ticker", "frequency", "sentiment", starts.alias("start")).select(
+        "block",
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + window).alias("window_end"),
         "ticker",
         "frequency",
         "sentiment",
     )
 
 
+def window_totals(panes: DataFrame, window: int = WINDOW_SECONDS, slide: int = PANE_SECONDS) -> DataFrame:
+    """Totals per (window_start, ticker) over every window holding a pane with mentions.
+
+    Panes are ``slide`` seconds long, and ``window`` is a multiple of that.
+    """
+    return _totals_by_block(panes, window, slide).drop("block")
+
+
 def top_per_window(totals: DataFrame, k: int = 5) -> DataFrame:
     """Top k tickers of every window as snapshot rows stamped with the window end (ms)."""
     ranked = rank_within_periods(totals, ["window_end"]).where(F.col("rank") <= k)

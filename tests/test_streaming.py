@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mentionflow.config import run_dir
 from mentionflow.functions.text import Lexicon
 from mentionflow.operators import series as batch_series
+from mentionflow.sources import views
 from mentionflow.sources.posts import POST_SCHEMA
 from mentionflow.streaming import messages as message_streams
 from mentionflow.streaming import polarity, series, sliding
@@ -149,6 +150,33 @@ def test_panes_give_sliding_totals_and_snapshots(spark):
     assert {tuple(r) for r in sliding.read_snapshots(spark, root).collect()} == want_snaps
 
 
+def _panes(spark):
+    """Made-up panes of two tickers around midnight, dense and sparse."""
+    start = dt.datetime(2016, 11, 4, 23, 40)
+    rows = [("AB"[i % 2], start + dt.timedelta(seconds=5 * (i * i % 700)), 1 + i % 3, i % 5 - 2) for i in range(150)]
+    panes = {(ticker, at): (frequency, sentiment) for ticker, at, frequency, sentiment in rows}
+    return panes, spark.createDataFrame([(*key, *value) for key, value in panes.items()], views.PANE_SCHEMA)
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sliding_totals_move_panes_not_windows(spark):
+    panes, frame = _panes(spark)
+    want = {}
+    for (ticker, at), (frequency, sentiment) in panes.items():
+        for k in range(120):
+            key = (at - dt.timedelta(seconds=5 * k), ticker)
+            f, s = want.get(key, (0, 0))
+            want[key] = (f + frequency, s + sentiment)
+    totals = sliding.window_totals(frame)
+    got = [((r.window_start, r.ticker), (r.frequency, r.sentiment)) for r in totals.collect()]
+    assert len(got) == len(want) and dict(got) == want
+    # Windows are written out after the shuffle, at the top of the plan.
+    assert _plan(totals).index("Generate explode") < _plan(totals).index("Exchange")
+
+
 def test_polarity_streams(spark):
     root = run_dir(spark, "polarity-test")
     _land(spark, POSTS, f"{root}/landing", 2)
