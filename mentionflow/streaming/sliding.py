@@ -4,7 +4,7 @@ A sliding window of 600 s every 5 s copies each mention into 120 windows.
 Instead of keeping 120 window states per mention, the stream keeps one state
 row per (ticker, 5 s pane) and upserts changed panes into a pane view.  A
 window is the sum of its 120 panes, so window totals and rankings are derived
-from the pane view, and only for windows whose panes changed in the batch.
+from the pane view, and only for windows near the panes that changed in the batch.
 
 No watermark is set on event time: a late post still updates its pane, and
 every window containing that pane is re-ranked.
@@ -41,22 +41,18 @@ def running_panes(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def _offsets(count: int) -> F.Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))
-
-
 def _block(seconds: F.Column, window: int = WINDOW_SECONDS) -> F.Column:
     """Number of the stretch of time, as long as a window, in which a window starts."""
     return F.floor(seconds / window)
 
 
-def _totals_by_block(panes: DataFrame, window: int, slide: int) -> DataFrame:
+def _totals_by_block(panes: DataFrame, window: int, slide: int, blocks: DataFrame | None = None) -> DataFrame:
     """Window totals with the ``block`` of each window's start, distributed by it.
 
     A pane enters the totals with the first window that holds it and leaves them after
     the last.  A ticker's total is the running sum of these changes and stays the same up to
     the next one, so each pane takes part with three rows instead of one for every window.
-    Sums begin anew in each block.
+    Sums begin anew in each block.  ``blocks`` limits the result to the blocks listed there.
     """
     pane = F.unix_seconds("pane_start")
     first, after = pane - (window - slide), pane + slide
@@ -70,6 +66,8 @@ def _totals_by_block(panes: DataFrame, window: int, slide: int) -> DataFrame:
     changes = panes.select(
         "ticker", F.inline(F.array(change(block, first, 1), change(block + 1, border, 1), change(block + 1, after, -1)))
     )
+    if blocks is not None:
+        changes = changes.join(F.broadcast(blocks), "block", "left_semi")
     # Changes at the same time are peers: all have the full sum, and only the last has a later one behind it.
     order = Window.partitionBy("block", "ticker").orderBy("at")
     runs = changes.repartition("block").select(
@@ -100,8 +98,12 @@ def window_totals(panes: DataFrame, window: int = WINDOW_SECONDS, slide: int = P
 
 
 def top_per_window(totals: DataFrame, k: int = 5) -> DataFrame:
-    """Top k tickers of every window as snapshot rows stamped with the window end (ms)."""
-    ranked = rank_within_periods(totals, ["window_end"]).where(F.col("rank") <= k)
+    """Top k tickers of every window as snapshot rows stamped with the window end (ms).
+
+    Totals that are distributed by ``block`` are ranked where they are.
+    """
+    period = [name for name in ("block", "window_end") if name in totals.columns]
+    ranked = rank_within_periods(totals, period).where(F.col("rank") <= k)
     return ranked.select(
         F.unix_millis("window_end").alias("timestamp"),
         (F.col("rank") - 1).cast("int").alias("id"),
@@ -116,34 +118,20 @@ def _pane_period(col: F.Column) -> F.Column:
 
 
 def refresh_snapshots(spark: SparkSession, changed: DataFrame, root: str, k: int = 5) -> None:
-    """Re-rank every window that contains a changed pane and upsert its snapshot.
+    """Re-rank the windows around every changed pane and upsert their snapshots.
 
     The work follows the changed panes: the pane view is pruned to the days
     that can hold their windows (a list bounded by the calendar span of the
-    batch), then narrowed to the 600 s blocks holding or next to a changed pane:
-    a superset of the panes that share a window with it, found with a join on
-    a block list of at most 144 entries per day.
+    batch), and windows are ranked in the 600 s blocks where a window with a changed
+    pane can start: a list of at most 144 entries per day.
     """
-    ends = changed.select(
-        F.explode(
-            F.transform(
-                _offsets(WINDOW_SECONDS // PANE_SECONDS),
-                lambda k_: F.col("pane_start") + F.make_dt_interval(secs=(k_ + 1) * PANE_SECONDS),
-            )
-        ).alias("window_end")
-    ).distinct()
     reach = F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
-    nearby = F.array(
-        _pane_period(F.col("pane_start") - reach),
-        _pane_period(F.col("pane_start")),
-        _pane_period(F.col("pane_start") + reach),
-    )
+    nearby = F.array(*(_pane_period(F.col("pane_start") + i * reach) for i in (-2, 0, 2)))
     days = sorted(r[0] for r in changed.select(F.explode(nearby)).distinct().collect())
-    block = F.floor(F.unix_seconds(F.col("pane_start")) / WINDOW_SECONDS)
-    near = changed.select(F.explode(F.array(block - 1, block, block + 1)).alias("_block")).distinct()
+    block = _block(F.unix_seconds("pane_start"))
+    blocks = changed.select(F.explode(F.array(block - 1, block)).alias("block")).distinct()
     panes = views.read_view(spark, root, PANES_VIEW, views.PANE_SCHEMA).where(F.col("period").isin(days))
-    panes = panes.withColumn("_block", block).join(near, "_block", "left_semi").drop("_block")
-    totals = window_totals(panes).join(ends, "window_end", "left_semi")
+    totals = _totals_by_block(panes, WINDOW_SECONDS, PANE_SECONDS, blocks)
     snaps = top_per_window(totals, k).withColumn(
         "period", F.date_format(F.timestamp_millis(F.col("timestamp")), "yyyy-MM-dd")
     )

@@ -177,6 +177,21 @@ def test_sliding_totals_move_panes_not_windows(spark):
     assert _plan(totals).index("Generate explode") < _plan(totals).index("Exchange")
 
 
+def test_refresh_ranks_only_around_changed_panes(spark, monkeypatch):
+    panes, frame = _panes(spark)
+    root, ranked = run_dir(spark, "refresh-test"), []
+    views.write_view(frame.withColumn("period", F.date_format("pane_start", "yyyy-MM-dd")), root, sliding.PANES_VIEW)
+    monkeypatch.setattr(sliding.views, "upsert_view", lambda _, rows, *rest: ranked.append(rows))
+    changed = min(at for _, at in panes) + dt.timedelta(minutes=20)
+    sliding.refresh_snapshots(spark, spark.createDataFrame([(changed,)], "pane_start timestamp"), root)
+    # Totals are ranked where they were summed, without another shuffle.
+    assert "hashpartitioning(window_end" not in _plan(ranked[0])
+    every = {tuple(r) for r in sliding.top_per_window(sliding.window_totals(frame)).collect()}
+    found = {tuple(r)[:5] for r in ranked[0].collect()}
+    end = int(changed.replace(tzinfo=dt.timezone.utc).timestamp()) * 1000
+    assert {r for r in every if end < r[0] <= end + 600_000} <= found < every
+
+
 def test_polarity_streams(spark):
     root = run_dir(spark, "polarity-test")
     _land(spark, POSTS, f"{root}/landing", 2)
