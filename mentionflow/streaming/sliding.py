@@ -24,6 +24,8 @@ from mentionflow.streaming.sources import trigger_kwargs
 
 PANE_SECONDS = 5
 WINDOW_SECONDS = 600
+#: Stretches of time within which hopeless tickers are left out before windows are ranked.
+SPAN_SECONDS = 60
 PANES_VIEW = "ticker_panes"
 SNAPSHOTS_VIEW = "top_trending_snapshots"
 
@@ -46,8 +48,8 @@ def _block(seconds: F.Column, window: int = WINDOW_SECONDS) -> F.Column:
     return F.floor(seconds / window)
 
 
-def _totals_by_block(panes: DataFrame, window: int, slide: int, blocks: DataFrame | None = None) -> DataFrame:
-    """Window totals with the ``block`` of each window's start, distributed by it.
+def _runs(panes: DataFrame, window: int, slide: int, blocks: DataFrame | None = None) -> DataFrame:
+    """Totals with the window starts they hold for, ``at`` up to ``until``, distributed by the ``block`` of these.
 
     A pane enters the totals with the first window that holds it and leaves them after
     the last.  A ticker's total is the running sum of these changes and stays the same up to
@@ -70,7 +72,7 @@ def _totals_by_block(panes: DataFrame, window: int, slide: int, blocks: DataFram
         changes = changes.join(F.broadcast(blocks), "block", "left_semi")
     # Changes at the same time are peers: all have the full sum, and only the last has a later one behind it.
     order = Window.partitionBy("block", "ticker").orderBy("at")
-    runs = changes.repartition("block").select(
+    return changes.repartition("block").select(
         "block",
         "ticker",
         "at",
@@ -78,6 +80,26 @@ def _totals_by_block(panes: DataFrame, window: int, slide: int, blocks: DataFram
         F.sum("frequency").over(order).alias("frequency"),
         F.sum("sentiment").over(order).alias("sentiment"),
     ).where("frequency > 0 AND at < until")
+
+
+def _leading_runs(runs: DataFrame, k: int, span: int = SPAN_SECONDS) -> DataFrame:
+    """``runs`` cut into spans of time, without those that can't be among the top ``k`` of any window.
+
+    A run that lasts for a whole span ranks before all lower ones in each of its windows.
+    So a run with ``k`` of them before it is out, and need not be written out and ranked.
+    """
+    borders = F.sequence(F.floor(F.col("at") / span) * span, F.col("until") - 1, F.lit(span))
+    cut = runs.withColumn("span", F.explode(borders)).withColumns(
+        {"at": F.greatest("at", "span"), "until": F.least("until", F.col("span") + span)}
+    )
+    lasting = F.when(F.col("until") - F.col("at") == span, 1).otherwise(0)
+    order = Window.partitionBy("block", "span").orderBy(F.desc("frequency"), "ticker")
+    before = F.sum(lasting).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - lasting
+    return cut.withColumn("before", before).where(F.col("before") < k).drop("before", "span")
+
+
+def _by_window(runs: DataFrame, window: int, slide: int) -> DataFrame:
+    """A row for each window of every run, still distributed by ``block``."""
     starts = F.explode(F.sequence(F.col("at"), F.col("until") - slide, F.lit(slide)))
     return runs.select("block", "ticker", "frequency", "sentiment", starts.alias("start")).select(
         "block",
@@ -94,7 +116,7 @@ def window_totals(panes: DataFrame, window: int = WINDOW_SECONDS, slide: int = P
 
     Panes are ``slide`` seconds long, and ``window`` is a multiple of that.
     """
-    return _totals_by_block(panes, window, slide).drop("block")
+    return _by_window(_runs(panes, window, slide), window, slide).drop("block")
 
 
 def top_per_window(totals: DataFrame, k: int = 5) -> DataFrame:
@@ -131,7 +153,8 @@ def refresh_snapshots(spark: SparkSession, changed: DataFrame, root: str, k: int
     block = _block(F.unix_seconds("pane_start"))
     blocks = changed.select(F.explode(F.array(block - 1, block)).alias("block")).distinct()
     panes = views.read_view(spark, root, PANES_VIEW, views.PANE_SCHEMA).where(F.col("period").isin(days))
-    totals = _totals_by_block(panes, WINDOW_SECONDS, PANE_SECONDS, blocks)
+    leading = _leading_runs(_runs(panes, WINDOW_SECONDS, PANE_SECONDS, blocks), k)
+    totals = _by_window(leading, WINDOW_SECONDS, PANE_SECONDS)
     snaps = top_per_window(totals, k).withColumn(
         "period", F.date_format(F.timestamp_millis(F.col("timestamp")), "yyyy-MM-dd")
     )

@@ -192,6 +192,19 @@ def test_refresh_ranks_only_around_changed_panes(spark, monkeypatch):
     assert {r for r in every if end < r[0] <= end + 600_000} <= found < every
 
 
+def test_only_leading_runs_are_ranked(spark):
+    # Made-up panes: ten tickers with equal counts, and one that overtakes them for a while.
+    start = dt.datetime(2016, 11, 5, 10)
+    rows = [(ticker, start, 2, 1) for ticker in "ABCDEFGHIJ"] + [("Z", start + dt.timedelta(seconds=35), 3, 1)]
+    runs = sliding._runs(spark.createDataFrame(rows, views.PANE_SCHEMA), 600, 5)
+    leading = sliding._leading_runs(runs, 5)
+    every, left = (sliding._by_window(found, 600, 5) for found in (runs, leading))
+    top = {tuple(r) for r in sliding.top_per_window(every).collect()}
+    assert {tuple(r) for r in sliding.top_per_window(left).collect()} == top
+    assert {r[2] for r in top} == set("ABCDEZ")
+    assert left.count() < 0.7 * every.count()
+
+
 def test_polarity_streams(spark):
     root = run_dir(spark, "polarity-test")
     _land(spark, POSTS, f"{root}/landing", 2)
