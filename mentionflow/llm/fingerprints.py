@@ -14,13 +14,16 @@ words have an empty fingerprint, like only to another empty one.  Rows with equa
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionflow.config import run_dir
 
 PLACES = 64
-#: Words of which the draws are sent to every task: 800 bytes each.
+#: Words of which the draws are sent to every task: 600 bytes each.  All fit into 16 MB, beyond
+#: which Spark doubles the memory for them, on its driver as well.
 COMMON_WORDS = 20_000
 #: Text in one task.  Its words, with those of the edited texts, then fit into memory.
 PARTITION_CHARACTERS = 4_000_000
@@ -29,8 +32,8 @@ MOST_PARTITIONS = 100_000
 KEY = ["id", "mark"]
 #: Stands for a missing id; the lowest number there is.
 NO_ID = -(1 << 63)
-#: What a word draws for each place.
-DRAWN = ("step", "shift", "height")
+#: What is sent of a word's draws for each place.  The shift is quickly drawn again.
+SENT = ("step", "height")
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
@@ -48,7 +51,7 @@ def _draws(word: Column, place: Column) -> dict[str, Column]:
     step = -F.ln(_uniform(first, 0) * _uniform(first, 25))
     shift = F.shiftrightunsigned(first, 50) / float(1 << 14)
     height = F.ln(-F.ln(_uniform(second, 0) * _uniform(second, 25))) - step * (1 - shift)
-    return {name: number.cast("float") for name, number in zip(DRAWN, (step, shift, height))}
+    return {name: number.cast("float") for name, number in {"step": step, "shift": shift, "height": height}.items()}
 
 
 def _height(drawn: dict[str, Column], weight: Column) -> Column:
@@ -75,10 +78,10 @@ def common_words(texts: DataFrame, folder: str) -> DataFrame:
     counted.select("word").write.parquet(folder)
     drawn = F.transform(
         F.sequence(F.lit(0), F.lit(PLACES - 1)),
-        lambda place: F.struct(*(number.alias(name) for name, number in _draws(F.col("word"), place).items())),
+        lambda place: F.struct(*(_draws(F.col("word"), place)[name].alias(name) for name in SENT)),
     )
     common = texts.sparkSession.read.parquet(folder).withColumn("drawn", drawn)
-    return common.select("word", *(f"drawn.{name}" for name in DRAWN))
+    return common.select("word", *(f"drawn.{name}" for name in SENT))
 
 
 def fingerprints(texts: DataFrame, common: DataFrame, *key: str) -> DataFrame:
@@ -92,8 +95,9 @@ def fingerprints(texts: DataFrame, common: DataFrame, *key: str) -> DataFrame:
     weighted = weighted.join(F.broadcast(common), "word", "left")
 
     def height(place: int) -> Column:
-        known = {name: F.get(name, F.lit(place)) for name in DRAWN}
-        anew = _height(_draws(F.col("word"), F.lit(place)), F.col("weight"))
+        drawn = _draws(F.col("word"), F.lit(place))
+        known = drawn | {name: F.get(name, F.lit(place)) for name in SENT}
+        anew = _height(drawn, F.col("weight"))
         return F.when(F.col("height").isNotNull(), _height(known, F.col("weight"))).otherwise(anew)
 
     lowest = (F.hash(F.min(height(place))) for place in range(PLACES))
@@ -130,6 +134,18 @@ def followers(keys: DataFrame, folder: str) -> DataFrame:
     return followed.withColumn("next", F.coalesce("next", "head")).drop("range", "head")
 
 
+@contextlib.contextmanager
+def _short_plan_texts(spark: SparkSession):
+    """Keeps Spark's driver from describing a plan in full after each stage: half a megabyte for all places."""
+    name = "spark.sql.maxPlanStringLength"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "8k")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def edited_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprints of documents and of their edited texts, and how alike they are.
 
@@ -162,7 +178,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     found = found.groupBy(*KEY).agg(*places.values())
     digests = both.select(*KEY, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
     filled = {name: F.coalesce(name, F.array().cast("array<int>")) for name in places}
-    digests.join(found, KEY, "left").withColumns(filled).write.parquet(f"{folder}/found")
+    with _short_plan_texts(spark):
+        digests.join(found, KEY, "left").withColumns(filled).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     following = found.select(F.struct(*KEY).alias("next"), F.col("places").alias("next_places"))
     return found.join(links.select(*KEY, "next"), KEY).join(following, "next").select(

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from mentionflow.config import run_dir
 from mentionflow.llm import fingerprints, lexical_search, whitening
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -138,3 +139,12 @@ def test_fingerprints_estimate_the_weighted_likeness(docs):
     by_text = {text: found[doc_id].fingerprint for doc_id, text in table}
     assert all(by_text[text] == found[doc_id].fingerprint for doc_id, text in table)
     assert fingerprints.edited_likeness(docs.where("false")).count() == 0
+
+
+def test_draws_of_common_words_fit_into_16_mb(spark, docs):
+    common = fingerprints.common_words(docs, run_dir(spark, "common-words"))
+    row = common.first()
+    # A row has eight bytes for each column and two more words; an array has a header of 16 bytes.
+    held = 8 * (len(row) + 2) + sum(16 + 4 * len(numbers) for numbers in row[1:])
+    assert all(len(numbers) == fingerprints.PLACES for numbers in row[1:])
+    assert fingerprints.COMMON_WORDS * held < 16 << 20
