@@ -119,31 +119,55 @@ def followers(keys: DataFrame, folder: str) -> DataFrame:
     """``keys`` with ``next``, the ``KEY`` that follows in descending order; the first follows the last.
 
     Keys are dealt out by ranges.  Each range is ordered by itself, and its last key
-    is followed by the first one of the next range.
+    is followed by the first one of the next range.  The result is stored below ``folder``,
+    so that plans that use it several times stay small and share their shuffles.
     """
     order = [F.desc(name) for name in KEY]
     ranges = keys.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    ranges.write.parquet(folder)
-    ranges = keys.sparkSession.read.parquet(folder)
+    ranges.write.parquet(f"{folder}/ranges")
+    ranges = keys.sparkSession.read.parquet(f"{folder}/ranges")
     heads = ranges.groupBy("range").agg(F.max(F.struct(*KEY)).alias("head"))
     # One row for each range.
     after = F.lead("head").over(Window.orderBy("range"))
     heads = heads.select("range", F.coalesce(after, F.max("head").over(Window.partitionBy())).alias("head"))
     following = F.lead(F.struct(*KEY)).over(Window.partitionBy("range").orderBy(*order))
     followed = ranges.withColumn("next", following).join(heads, "range")
-    return followed.withColumn("next", F.coalesce("next", "head")).drop("range", "head")
+    followed.withColumn("next", F.coalesce("next", "head")).drop("range", "head").write.parquet(f"{folder}/next")
+    return keys.sparkSession.read.parquet(f"{folder}/next")
+
+
+def edited_texts(docs: DataFrame, links: DataFrame, parts: int) -> DataFrame:
+    """``docs`` without copies, with ``n_chars`` and ``edited``, in ``parts`` partitions by the key.
+
+    ``links`` is the result of :func:`followers`.  Where this is used twice, texts are sent once.
+    """
+    # Copies are numbered, not aggregated: Spark doesn't share the shuffles above an aggregate of texts.
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    texts = docs.repartition(parts, *KEY).withColumn("copy", copy).where("copy = 1").drop("copy")
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    owners = links.select(F.struct(*KEY).alias("owner"), "n_chars", "next.*")
+    begun = owners.join(texts, KEY).select(
+        "owner.*", "n_chars", F.substring("text", F.lit(1), half).alias("beginning")
+    )
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), "beginning")
+    return texts.join(begun, KEY).withColumn("edited", edited)
+
+
+#: A plan with all places takes half a megabyte of text.
+PLANNED_ONCE = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxPlanStringLength": "8k"}
 
 
 @contextlib.contextmanager
-def _short_plan_texts(spark: SparkSession):
-    """Keeps Spark's driver from describing a plan in full after each stage: half a megabyte for all places."""
-    name = "spark.sql.maxPlanStringLength"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "8k")
+def _planned_once(spark: SparkSession):
+    """Keeps Spark's driver from planning all places again, and describing them in full, after each stage."""
+    before = {name: spark.conf.get(name) for name in PLANNED_ONCE}
     try:
+        for name, value in PLANNED_ONCE.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
@@ -159,14 +183,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     # All that follows stays distributed by the key; only the beginnings are sent to another document.
     size = links.agg(F.sum("n_chars")).first()[0] or 0
     parts = min(size // PARTITION_CHARACTERS + 1, MOST_PARTITIONS)
-    texts = docs.repartition(parts, *KEY).dropDuplicates(KEY)
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    owners = links.select(F.struct(*KEY).alias("owner"), "n_chars", "next.*")
-    begun = owners.join(texts, KEY).select(
-        "owner.*", "n_chars", F.substring("text", F.lit(1), half).alias("beginning")
-    )
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), "beginning")
-    both = texts.join(begun, KEY).withColumn("edited", edited)
+    both = edited_texts(docs, links, parts)
     versions = F.array(
         *(F.struct(F.lit(name == "edited").alias("is_edited"), F.col(name).alias("text")) for name in ("text", "edited"))
     )
@@ -178,11 +195,12 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     found = found.groupBy(*KEY).agg(*places.values())
     digests = both.select(*KEY, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
     filled = {name: F.coalesce(name, F.array().cast("array<int>")) for name in places}
-    with _short_plan_texts(spark):
-        digests.join(found, KEY, "left").withColumns(filled).write.parquet(f"{folder}/found")
+    with _planned_once(spark):
+        found = digests.join(found, KEY, "left").join(links.select(*KEY, "next"), KEY)
+        found.withColumns(filled).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     following = found.select(F.struct(*KEY).alias("next"), F.col("places").alias("next_places"))
-    return found.join(links.select(*KEY, "next"), KEY).join(following, "next").select(
+    return found.join(following, "next").select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         F.col("n_chars").cast("long").alias("n_chars"),
         "edited_sha256",

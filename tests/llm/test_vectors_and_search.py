@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mentionflow.config import run_dir
 from mentionflow.llm import fingerprints, lexical_search, whitening
@@ -148,3 +149,23 @@ def test_draws_of_common_words_fit_into_16_mb(spark, docs):
     held = 8 * (len(row) + 2) + sum(16 + 4 * len(numbers) for numbers in row[1:])
     assert all(len(numbers) == fingerprints.PLACES for numbers in row[1:])
     assert fingerprints.COMMON_WORDS * held < 16 << 20
+
+
+def test_texts_and_beginnings_are_sent_once(spark, docs):
+    folder = run_dir(spark, "texts")
+    docs.selectExpr("doc_id AS id", "xxhash64(text) AS mark", "coalesce(text, '') AS text").write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    links = fingerprints.followers(keyed.selectExpr("id", "mark", "length(text) AS n_chars"), run_dir(spark, "order"))
+    both = fingerprints.edited_texts(keyed, links, 8)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        twice = both.join(both.select("id", "mark", F.length("edited")), ["id", "mark"])
+        plan = twice._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # The texts, the order of documents, and the beginnings.
+    assert plan.count("- Exchange hashpartitioning") == 3
