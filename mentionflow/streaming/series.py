@@ -97,18 +97,18 @@ def upsert_series_batch(root: str, view: str, merge_on_read: bool = False, compa
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
+        rows = batch.withColumn("period", views.period_by_grain(F.col("bucket_start"), F.col("grain")))
+        if merge_on_read:
+            # Streams run without adaptive execution, so rows are brought together here: one file for each period.
+            views.append_versions(rows.repartition(*SERIES_PARTITIONS), root, view, batch_id, SERIES_PARTITIONS)
+            if compact_every and batch_id % compact_every == compact_every - 1:
+                views.compact_versions(spark, root, view, views.SERIES_SCHEMA, SERIES_STREAM_KEY, SERIES_PARTITIONS)
+            return
+        rows.persist()
         try:
-            rows = batch.withColumn("period", views.period_by_grain(F.col("bucket_start"), F.col("grain")))
-            if merge_on_read:
-                views.append_versions(rows, root, view, batch_id, SERIES_PARTITIONS)
-                if compact_every and batch_id % compact_every == compact_every - 1:
-                    views.compact_versions(spark, root, view, views.SERIES_SCHEMA, SERIES_STREAM_KEY,
-                                           SERIES_PARTITIONS)
-            else:
-                views.upsert_view(spark, rows, root, view, SERIES_STREAM_KEY, partitions=SERIES_PARTITIONS)
+            views.upsert_view(spark, rows, root, view, SERIES_STREAM_KEY, partitions=SERIES_PARTITIONS)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return write
 

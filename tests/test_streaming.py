@@ -299,6 +299,22 @@ def test_merge_on_read_series_equals_batch(spark, compact_every):
     assert set(got) == _batch(spark, ("minute", "hour"))
 
 
+def test_merge_on_read_writes_one_file_for_each_period(spark):
+    root = run_dir(spark, "mor-files")
+    rows = [("hour", f"T{i}", dt.datetime(2025, 1, 1 + i % 2, 10), 1, i) for i in range(40)]
+    schema = "grain string, ticker string, bucket_start timestamp, frequency bigint, sentiment bigint"
+    batch = spark.createDataFrame(rows, schema).repartition(8)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a running stream
+    try:
+        series.upsert_series_batch(root, "v", merge_on_read=True)(batch, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    stored = spark.read.parquet(f"{root}/v")
+    assert stored.count() == 40
+    assert len(stored.inputFiles()) == 2
+
+
 def test_preview_shows_a_small_stream(spark):
     from mentionflow.streaming.sources import preview
 
