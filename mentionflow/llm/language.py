op5_language: stop copying the table of word scores for every text

Symptom: Identifying languages took most of its CPU time in Python, and more for each text the longer a task ran.
Evidence: In a profile of 8,000 texts, 7.1 of 18.9 seconds went into joining the words of each text to the table of scores, which copies the whole table.
Fix: The table at least doubles when it is full, and new words are written into the free rows. Scores are the same to the last bit.
Effect: at 0.6 GB of input CPU 1141 -> 682 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 95 -> 48 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 13086 -> 2978 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 313 -> 64 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 438 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -116,15 +116,19 @@ class Identifier:
         words = text.split()
         rows = np.fromiter(map(self._at.__getitem__, words), np.int64, len(words))
         if self._at.rows:
-            self._table = self._grown()
+            self._add_rows()
         total = self._table[rows].sum(axis=0, dtype=np.float64)
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self._model.languages[best], float(odds[best] / odds.sum())
 
-    def _grown(self) -> np.ndarray:
+    def _add_rows(self) -> None:
+        """Store the scores of new words; the table at least doubles when it is full, so that it is rarely copied."""
         new, self._at.rows = self._at.rows, []
-        return np.concatenate([self._table, np.stack(new)])
+        end = len(self._at)
+        if end > len(self._table):
+            self._table = np.concatenate([self._table, np.empty((end, self._table.shape[1]), self._table.dtype)])
+        self._table[end - len(new) : end] = new
 
 
 def fit_on(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:

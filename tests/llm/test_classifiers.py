@@ -75,6 +75,21 @@ def test_unknown_words_are_scored_by_letter_groups():
     assert language.Identifier(model).predict("springen")[0] == "de"
 
 
+def test_remembered_words_change_no_score_and_are_rarely_copied(monkeypatch):
+    model = language.fit([("walking talking singing " * 3, "en"), ("laufen reden singen " * 3, "de")])
+    # Made-up texts, each with words that no other has, and some without any.
+    texts = [f"{a}{b}ing {b}{a}en singing" for a in "abcdefghijklmnop" for b in "qrstuvwxyz"] + [None, "", "12", "ing"]
+    alone = [language.Identifier(model).predict(text) for text in texts]
+    identifier, tables = language.Identifier(model), []
+    for text, found in zip(texts, alone):
+        assert identifier.predict(text) == found
+        if not tables or tables[-1] is not identifier._table:
+            tables.append(identifier._table)
+    assert len(tables) <= 12
+    monkeypatch.setattr(language, "REMEMBERED_WORDS", 10)
+    assert list(map(language.Identifier(model).predict, texts)) == alone
+
+
 def test_good_texts_are_told_from_poor_ones(spark, sf_medium):
     rows = _held_out(quality_model.quality_scores(spark, sf_medium), spark, sf_medium, "labels", "quality")
     assert rows.where("predicted = label").count() >= 0.93 * rows.count()
